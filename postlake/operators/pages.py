@@ -48,15 +48,20 @@ def valid_users(users: DataFrame) -> DataFrame:
     return users.filter(F.col("id").rlike("^[0-9]+$"))
 
 
+# After followers_count, these fields decide between two rows of one user
+# in one page, so that the choice never depends on row order.
+USER_TIE_BREAK = ("username", "name", "location", "created_at", "description", "url", "verified")
+
+
 def page_users(users: DataFrame) -> DataFrame:
     """One valid user row per (page_id, id): the larger followers_count,
-    then the greater username."""
+    then the greater username (and further profile fields)."""
     return first_by(
         valid_users(users),
         ["page_id", "id"],
         [
             F.col("public_metrics.followers_count").desc_nulls_last(),
-            F.col("username").desc_nulls_last(),
+            *[F.col(c).desc_nulls_last() for c in USER_TIE_BREAK],
         ],
     )
 

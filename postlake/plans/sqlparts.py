@@ -58,7 +58,9 @@ def page_users(table: str = "raw_users") -> str:
     return (
         f"(SELECT * FROM {table} WHERE regexp_matches(id, '^[0-9]+$') QUALIFY row_number() OVER "
         "(PARTITION BY page_id, id ORDER BY public_metrics.followers_count DESC NULLS LAST, "
-        "username DESC NULLS LAST) = 1)"
+        "username DESC NULLS LAST, name DESC NULLS LAST, location DESC NULLS LAST, "
+        "created_at DESC NULLS LAST, description DESC NULLS LAST, url DESC NULLS LAST, "
+        "verified DESC NULLS LAST) = 1)"
     )
 
 
