@@ -11,6 +11,7 @@ from postlake.functions.text import strip_links_mentions as strip_links_mentions
 from postlake.operators import flatten as fl
 from postlake.functions.text import clean_field, strip_ws
 from postlake.plans import sqlparts as q
+from postlake.session import job_folder
 from postlake.tables import Archive
 
 
@@ -177,15 +178,15 @@ FROM raw_users
 
 def denormalize_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One wide row per post per usable page, joined to that page's side
-    rows. With ``output``, the wide table is also written there as Parquet;
+    rows. The wide table is written as Parquet to ``output`` (a fresh
+    folder below the checkpoint root by default) and read back from there;
     the input tables are never modified."""
     a = Archive(spark, folder)
     wide = fl.denormalize(a.raw_posts, a.raw_users, a.raw_places, a.raw_media, a.raw_polls,
                           a.raw_included, a.page_log)
-    if output:
-        wide.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return wide
+    target = output or job_folder(spark, "wide")
+    wide.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _matched_keys_sql(field: str, side: str, side_key: str) -> str:
@@ -222,18 +223,27 @@ LEFT JOIN pk ON pk.page_id = p.page_id AND pk.id = p.id
 
 
 def flatten_archive(spark: SparkSession, folder: str, output: str | None = None,
-                    with_sentiment: bool = True) -> DataFrame:
+                    with_sentiment: bool = True, write: bool = True) -> DataFrame:
     """The 46-column flat table for downstream clusters (plus page_id).
 
-    With ``output``, it is written there as Parquet partitioned by year and
-    month."""
+    It is written as Parquet partitioned by year and month to ``output`` (a
+    fresh folder below the checkpoint root by default) and read back with
+    the columns in flat-table order."""
     a = Archive(spark, folder)
     flat = fl.flatten(a.raw_posts, a.raw_users, a.raw_places, a.raw_media, a.page_log,
                       a.valence_lexicon, with_sentiment)
-    if output:
-        flat.write.mode("overwrite").partitionBy("year", "month").parquet(output)
-        return spark.read.parquet(output)
-    return flat
+    if not write:
+        return flat
+    target = output or job_folder(spark, "flat")
+    flat.write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    schema = flat.schema
+    return spark.read.schema(schema).parquet(target).select(*flat.columns)
+
+
+def flatten_no_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat table without the sentiment score (NULL), for timing the
+    flattening alone."""
+    return flatten_archive(spark, folder, with_sentiment=False, write=False)
 
 
 def sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ returns; the tests run it in DuckDB and compare. DuckDB's regex engine has
 no look-behind, so word boundaries are consuming groups there.
 """
 
-from postlake.functions.text import WHITE_SPACE
+from postlake.functions.text import NOT_WHITE_SPACE, WHITE_SPACE
 
 # created_at as a naive UTC timestamp when it is a valid post time.
 POST_TS = (
