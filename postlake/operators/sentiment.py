@@ -96,11 +96,32 @@ def _trimmed_tokens(clean: Column, whole_entries: Column) -> Column:
     )
 
 
-def score_from_arrays(text: Column, clean: Column, toks: Column, kinds: Column, vals: Column,
-                      w: Weights = Weights()) -> Column:
-    """Score from the trimmed tokens, their kinds and word valences."""
-    mixed = clean.rlike("\\p{Lu}") & clean.rlike("\\p{Ll}")
-    first_contrast = F.array_position(kinds, "contrast")
+_STAGED = ("_s_clean", "_s_mixed", "_s_first_contrast", "_s_toks", "_s_kinds", "_s_vals")
+
+
+def _staged_score(rows: DataFrame, text_col: str, out: str, clean: Column, toks, kinds, vals,
+                  w: Weights) -> DataFrame:
+    """Compute the scoring arrays once per row as columns, then the score
+    from column references, so that no array is rebuilt per token."""
+    staged = rows.withColumn("_s_clean", clean).withColumn("_s_toks", toks(F.col("_s_clean")))
+    staged = staged.withColumn("_s_kinds", kinds(F.col("_s_toks"))).withColumn("_s_vals", vals(F.col("_s_toks")))
+    staged = staged.withColumn("_s_mixed", F.col("_s_clean").rlike("\\p{Lu}") & F.col("_s_clean").rlike("\\p{Ll}"))
+    staged = staged.withColumn("_s_first_contrast", F.array_position("_s_kinds", "contrast"))
+    staged = staged.withColumn("_s_sum", _token_sum(w))
+    bangs = F.least(F.length("_s_clean") - F.length(F.replace(F.col("_s_clean"), F.lit("!"), F.lit(""))),
+                    F.lit(w.max_exclamations))
+    s_ = F.col("_s_sum")
+    staged = staged.withColumn(
+        "_s_total", F.when(s_ != 0, s_ + bangs * F.lit(w.exclamation) * F.signum(s_)).otherwise(s_))
+    t = F.col("_s_total")
+    score = F.when(F.col(text_col).isNotNull(), t / F.sqrt(t * t + F.lit(w.alpha)))
+    return staged.withColumn(out, score).drop(*_STAGED, "_s_sum", "_s_total")
+
+
+def _token_sum(w: Weights) -> Column:
+    """Sum of the word tokens' adjusted valences, from the staged arrays."""
+    mixed = F.col("_s_mixed")
+    kinds, vals, first_contrast = F.col("_s_kinds"), F.col("_s_vals"), F.col("_s_first_contrast")
 
     def token_score(t, i):
         val = F.get(vals, i)
@@ -119,11 +140,7 @@ def score_from_arrays(text: Column, clean: Column, toks: Column, kinds: Column,
         )
         return F.when(F.get(kinds, i) == "word", v3 * factor).otherwise(F.lit(0.0))
 
-    s = F.aggregate(F.transform(toks, token_score), F.lit(0.0), lambda acc, x: acc + x)
-    bangs = F.least(F.length(clean) - F.length(F.replace(clean, F.lit("!"), F.lit(""))),
-                    F.lit(w.max_exclamations))
-    s2 = F.when(s != 0, s + bangs * F.lit(w.exclamation) * F.signum(s)).otherwise(s)
-    return F.when(text.isNotNull(), s2 / F.sqrt(s2 * s2 + F.lit(w.alpha)))
+    return F.aggregate(F.transform(F.col("_s_toks"), token_score), F.lit(0.0), lambda acc, x: acc + x)
 
 
 def score_posts(rows: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "score",
@@ -138,18 +155,19 @@ def score_posts(rows: DataFrame, lexicon: DataFrame, text_col: str = "text", out
     exploded tokens and gathered back per row."""
     single = _single_token_entries(lexicon)
     n = single.count()
-    text = F.col(text_col)
-    clean = scoring_text(text, short_prefix)
+    clean = scoring_text(F.col(text_col), short_prefix)
     if n <= MAX_LITERAL_LEXICON:
         entries = single.collect()
         keys = [r.token for r in entries]
         kind_map = _literal_map(keys, [r.kind for r in entries], "string")
         valence_map = _literal_map(keys, [float(r.valence) for r in entries], "double")
-        toks = _trimmed_tokens(clean, kind_map)
-        low = F.transform(toks, lambda t: F.lower(t))
-        kinds = F.transform(low, lambda t: F.element_at(kind_map, t))
-        vals = F.transform(low, lambda t: F.element_at(valence_map, t))
-        return rows.withColumn(out, score_from_arrays(text, clean, toks, kinds, vals, w))
+        return _staged_score(
+            rows, text_col, out, clean,
+            lambda c: _trimmed_tokens(c, kind_map),
+            lambda t: F.transform(t, lambda x: F.element_at(kind_map, F.lower(x))),
+            lambda t: F.transform(t, lambda x: F.element_at(valence_map, F.lower(x))),
+            w,
+        )
     return _score_by_join(rows, single, text_col, out, w, short_prefix, key_cols)
 
 
@@ -165,18 +183,22 @@ def _score_by_join(rows: DataFrame, single: DataFrame, text_col: str, out: str,
     valence_map = _literal_map(keys, [float(r.valence) for r in entries], "double")
     words = single.filter(F.col("kind") == "word").select(F.col("token").alias("_tok"),
                                                            F.col("valence").alias("_val"))
-    text = F.col(text_col)
-    clean = scoring_text(text, short_prefix)
+    clean = scoring_text(F.col(text_col), short_prefix)
     keys = list(key_cols)
     staged = rows.select(*keys, F.posexplode(_trimmed_tokens(clean, kind_map)).alias("_i", "_t"))
     hits = staged.join(words, F.lower(F.col("_t")) == F.col("_tok"), "inner")
     gathered = hits.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("_i", "_val"))).alias("_word_vals"))
-    joined = rows.join(gathered, keys, "left")
-    toks = _trimmed_tokens(clean, kind_map)
-    low = F.transform(toks, lambda t: F.lower(t))
-    word_vals = F.coalesce(F.col("_word_vals"), F.create_map().cast("map<int,double>"))
-    vals = F.transform(low, lambda t, i: F.coalesce(F.element_at(word_vals, i), F.element_at(valence_map, t)))
-    kinds = F.transform(low, lambda t, i: F.when(F.map_contains_key(word_vals, i), F.lit("word"))
-                        .otherwise(F.element_at(kind_map, t)))
-    return joined.withColumn(out, score_from_arrays(text, clean, toks, kinds, vals, w)).drop("_word_vals")
+    joined = rows.join(gathered, keys, "left").withColumn(
+        "_word_vals", F.coalesce(F.col("_word_vals"), F.create_map().cast("map<int,double>")))
+    word_vals = F.col("_word_vals")
+    scored = _staged_score(
+        joined, text_col, out, clean,
+        lambda c: _trimmed_tokens(c, kind_map),
+        lambda t: F.transform(t, lambda x, i: F.when(F.map_contains_key(word_vals, i), F.lit("word"))
+                              .otherwise(F.element_at(kind_map, F.lower(x)))),
+        lambda t: F.transform(t, lambda x, i: F.coalesce(F.element_at(word_vals, i),
+                                                         F.element_at(valence_map, F.lower(x)))),
+        w,
+    )
+    return scored.drop("_word_vals")

@@ -16,10 +16,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "postlake-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="postlake-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if session.sparkContext.getCheckpointDir() is None:
+        configured = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="postlake-ckpt-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
