@@ -105,6 +105,12 @@ def term_list(include, exclude=(), text="text") -> Column:
     return matches_any(include, text) & ~matches_any(exclude, text)
 
 
+def has_geo(geo="geo") -> Column:
+    """True when the post carries a place id or coordinates; never NULL."""
+    g = F.col(geo) if isinstance(geo, str) else geo
+    return _never_null(g.getField("place_id").isNotNull() | g.getField("coordinates").isNotNull())
+
+
 def lang_is(code: str, lang="lang") -> Column:
     return _never_null(F.col(lang) == F.lit(code)) if isinstance(lang, str) else _never_null(lang == F.lit(code))
 
@@ -160,6 +166,24 @@ class Repost(Expr):
         return is_repost()
 
 
+@dataclass(frozen=True)
+class HasGeo(Expr):
+    """The post has a place id or exact coordinates."""
+
+    def to_column(self) -> Column:
+        return has_geo()
+
+
+@dataclass(frozen=True)
+class Author(Expr):
+    """The post's author id is one of the given ids."""
+
+    ids: tuple
+
+    def to_column(self) -> Column:
+        return _never_null(F.col("author_id").isin(list(self.ids)))
+
+
 @dataclass(frozen=True)
 class And(Expr):
     left: Expr

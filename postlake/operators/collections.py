@@ -149,20 +149,37 @@ def write_chunks(rows: DataFrame, output: str, max_records: int = 10000) -> Data
     return rows.sparkSession.read.schema(out.schema).parquet(output)
 
 
-def page_id_sets(posts: DataFrame) -> DataFrame:
-    """(page_id, ids): each page's distinct post ids, sorted. A page holds at
-    most one response's worth of posts, so the set is small."""
-    return posts.groupBy("page_id").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+def page_fingerprints(posts: DataFrame) -> DataFrame:
+    """(page_id, posts, h1, h2): each page's distinct post ids summarised by
+    their count and two independent order-free hash sums. Computed by
+    partial aggregation; no id list is gathered."""
+    ids = posts.select("page_id", "id").distinct()
+    return ids.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("h1"),
+        F.sum(F.hash("id").cast("long")).alias("h2"),
+    )
 
 
 def page_refetch_check(page_log: DataFrame, posts: DataFrame) -> DataFrame:
     """Pages whose id set equals that of an earlier fetched page, with the
-    first such page, the set size and the delay in hours."""
-    sets = page_id_sets(posts).join(page_log.select("page_id", "fetched_at"), "page_id") \
-        .filter(F.size("ids") > 0)
-    firsts = sets.groupBy("ids").agg(F.min(F.struct("fetched_at", "page_id")).alias("_first"))
-    joined = sets.join(firsts, "ids").filter(F.col("page_id") != F.col("_first.page_id"))
-    delay = (F.unix_micros("fetched_at") - F.unix_micros(F.col("_first.fetched_at"))) / 3_600e6
-    return joined.select(
-        "page_id", F.col("_first.page_id").alias("original_id"),
-        F.size("ids").cast("bigint").alias("posts"), delay.alias("delay_hours"))
+    first such page, the set size and the delay in hours.
+
+    Pages are grouped by a fingerprint of their id set; each candidate pair
+    is then confirmed exactly by checking that every id of the page is on
+    the group's first page (equal sizes make that set equality)."""
+    prints = page_fingerprints(posts).join(page_log.select("page_id", "fetched_at"), "page_id")
+    key = ["posts", "h1", "h2"]
+    firsts = prints.groupBy(*key).agg(F.min(F.struct("fetched_at", "page_id")).alias("_first"))
+    pairs = prints.join(firsts, key).filter(F.col("page_id") != F.col("_first.page_id")).select(
+        "page_id", F.col("_first.page_id").alias("original_id"), "posts", "fetched_at",
+        F.col("_first.fetched_at").alias("_first_at"))
+    ids = posts.select("page_id", "id").distinct()
+    on_page = pairs.select("page_id", "original_id").join(ids, "page_id")
+    original_ids = ids.withColumnRenamed("page_id", "original_id")
+    confirmed = on_page.join(original_ids, ["original_id", "id"], "left_semi") \
+        .groupBy("page_id").agg(F.count(F.lit(1)).alias("_shared"))
+    out = pairs.join(confirmed, "page_id").filter(F.col("_shared") == F.col("posts"))
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("_first_at")) / 3_600e6
+    return out.select("page_id", "original_id", F.col("posts").cast("bigint").alias("posts"),
+                      delay.alias("delay_hours"))

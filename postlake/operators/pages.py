@@ -25,22 +25,29 @@ def distinct_rows(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["page_id", "pos"])
 
 
-def first_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key in the given order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+def first_by(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Keep one row per key: the one greatest in ``order`` (compared left to
+    right; a null loses to any value).
+
+    This is a ``max_by`` aggregation, not a window: rows are combined
+    map-side before the shuffle, so a key with a huge number of rows (a post
+    copied many times) never reaches one task as raw rows."""
+    others = [c for c in df.columns if c not in keys]
+    ords = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)])
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*others), ords).alias("_best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def latest_in_page(posts: DataFrame) -> DataFrame:
     """One row per (page_id, id): the one with the largest pos.
 
     Identical copies share their pos, so this also drops them."""
-    return first_by(posts, ["page_id", "id"], [F.col("pos").desc()])
+    return first_by(posts, ["page_id", "id"], ["pos"])
 
 
 def latest_copy(posts: DataFrame, key: str = "id") -> DataFrame:
     """One row per post id: the copy with the largest page_id, then pos."""
-    return first_by(posts, [key], [F.col("page_id").desc(), F.col("pos").desc()])
+    return first_by(posts, [key], ["page_id", "pos"])
 
 
 def valid_users(users: DataFrame) -> DataFrame:
@@ -59,10 +66,7 @@ def page_users(users: DataFrame) -> DataFrame:
     return first_by(
         valid_users(users),
         ["page_id", "id"],
-        [
-            F.col("public_metrics.followers_count").desc_nulls_last(),
-            *[F.col(c).desc_nulls_last() for c in USER_TIE_BREAK],
-        ],
+        [F.col("public_metrics.followers_count"), *USER_TIE_BREAK],
     )
 
 
@@ -72,14 +76,7 @@ def page_places(places: DataFrame) -> DataFrame:
     return first_by(
         places,
         ["page_id", "id"],
-        [
-            F.col("name").desc_nulls_last(),
-            F.col("country_code").desc_nulls_last(),
-            F.col("place_type").desc_nulls_last(),
-            F.col("full_name").desc_nulls_last(),
-            F.col("country").desc_nulls_last(),
-            F.to_json(F.col("geo")).desc_nulls_last(),
-        ],
+        ["name", "country_code", "place_type", "full_name", "country", F.to_json(F.col("geo"))],
     )
 
 
@@ -150,3 +147,35 @@ def latest_in_page_where(posts: DataFrame, predicate: Column) -> DataFrame:
     newest = posts.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
     kept = posts.filter(predicate).join(newest, ["page_id", "id", "pos"], "left_semi")
     return kept.dropDuplicates(["page_id", "pos"])
+
+
+def nest_side_rows(posts: DataFrame, side: DataFrame, key_field: str, side_key: str, out: str,
+                   prefix: str = "") -> DataFrame:
+    """(page_id, id, out): per post, the rows of its page's side table whose
+    key is listed in ``key_field``, in side-table order (``pos``), each side
+    row once, fields named ``<prefix><field>``; NULL when the post lists
+    nothing, empty when nothing matches.
+
+    The listed keys are exploded and equi-joined on (page_id, key), so the
+    lookup is a hash join, not a scan of the side table per post; the
+    gathered array per post is bounded by the keys the post lists."""
+    listed = latest_in_page(posts.select("page_id", "id", "pos", F.col(key_field).alias("_keys"))) \
+        .select("page_id", "id", F.array_distinct("_keys").alias("_keys"))
+    keys = listed.select("page_id", "id", F.explode("_keys").alias("_key"))
+    cols = [c for c in side.columns if c != "page_id"]
+    order = F.col("pos") if "pos" in side.columns else F.lit(0)
+    side_rows = side.select(F.col("page_id").alias("_s_page_id"), F.col(side_key).alias("_s_key"),
+                            order.alias("_s_pos"), F.struct(*[F.col(c).alias(prefix + c) for c in cols]).alias("_row"))
+    cond = (keys["page_id"] == side_rows["_s_page_id"]) & (keys["_key"] == side_rows["_s_key"])
+    hits = keys.join(side_rows, cond).select("page_id", "id", "_s_pos", "_row").distinct()
+    gathered = hits.groupBy("page_id", "id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_s_pos").alias("p"), F.col("_row").alias("r")))),
+                    lambda x: x.getField("r")).alias("_rows"))
+    joined = listed.join(gathered, ["page_id", "id"], "left")
+    empty = F.array().cast(f"array<{side_rows.schema['_row'].dataType.simpleString()}>")
+    return joined.select("page_id", "id", F.when(F.size("_keys") > 0, F.coalesce("_rows", empty)).alias(out))
+
+
+def attachments_json(nested) -> Column:
+    """Nested side rows as JSON text, one object per row."""
+    return F.to_json(F.col(nested) if isinstance(nested, str) else nested)

@@ -65,12 +65,20 @@ def monthly_counts(posts: DataFrame, start: str, end: str) -> DataFrame:
     return out.select("month", F.coalesce("n", F.lit(0)).cast("bigint").alias("tweet_count"))
 
 
+def post_tags(posts: DataFrame) -> DataFrame:
+    """Distinct (id, lower-cased tag) over all of a post's rows."""
+    return posts.select("id", F.explode(lower_tags("entities")).alias("tag")).distinct()
+
+
+def tagged_months(posts: DataFrame) -> DataFrame:
+    """(month, tag, id) for each tag a timed post uses."""
+    months = timed_posts(posts).select("id", month_label("created_ts").alias("month"))
+    return post_tags(posts).join(months, "id")
+
+
 def hashtag_counts_by_month(posts: DataFrame) -> DataFrame:
     """Distinct posts per (month, lower-cased tag)."""
-    per_post = post_summary(posts, extra={"_tags": F.array_distinct(F.flatten(F.collect_set(lower_tags("entities"))))})
-    rows = per_post.filter(F.col("created_ts").isNotNull()).select(
-        month_label("created_ts").alias("month"), F.explode("_tags").alias("tag"))
-    return rows.groupBy("month", "tag").agg(F.count(F.lit(1)).alias("posts"))
+    return tagged_months(posts).groupBy("month", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def language_mix_by_month(posts: DataFrame) -> DataFrame:

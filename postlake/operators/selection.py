@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.geo import centroid_lat, centroid_lon
-from postlake.functions.search import Expr, id_as_number
+from postlake.functions.search import Expr, has_geo, id_as_number
 from postlake.functions.text import clean_text, strip_ws
 from postlake.functions.time import in_range, post_time
+from postlake.operators.ranking import group_rank
 from postlake.operators.pages import (
     first_by,
     join_authors,
@@ -100,23 +101,25 @@ def cohort_posts(posts: DataFrame, cohort: DataFrame, start: str, end: str) -> D
     The cohort is a semi-join: repeated or single ids need no special case.
     It is small in practice but not bounded, so the join strategy is left to
     the adaptive planner, which broadcasts it only when it measures small."""
-    geotagged = F.col("geo.place_id").isNotNull() | F.col("geo.coordinates").isNotNull()
+    geotagged = has_geo()
     rows = posts.filter(geotagged & in_range(post_time("created_at"), start, end))
     rows = rows.join(cohort, rows["author_id"] == cohort["userid"], "left_semi")
-    best = first_by(rows, ["id"], [F.col("page_id").desc(), F.col("pos").desc()])
+    best = first_by(rows, ["id"], ["page_id", "pos"])
     return best.select("id", "author_id", post_time("created_at").alias("created_ts"),
                        F.col("geo.place_id").alias("place_id"))
 
 
 def order_cohort(cohort: DataFrame, after_id: str | None = None) -> DataFrame:
     """Cohort ids ordered by length, then text; optionally only those after
-    a given id. The cohort is one list, ranked in a single ordered pass."""
+    a given id. Ranked by range partitioning and per-task offsets, so a long
+    list is not sorted by one task."""
     ids = cohort
     if after_id is not None:
         n = len(after_id)
         ids = ids.filter((F.length("userid") > n) | ((F.length("userid") == n) & (F.col("userid") > after_id)))
-    w = Window.orderBy(F.length("userid"), F.col("userid"))
-    return ids.select("userid", F.row_number().over(w).alias("rank"))
+    ranked = group_rank(ids.select("userid", F.length("userid").alias("_len")), [],
+                        [F.col("_len"), F.col("userid")])
+    return ranked.select("userid", F.col("rank").cast("int").alias("rank"))
 
 
 def country_posts(posts: DataFrame, places: DataFrame, code: str, start: str, end: str) -> DataFrame:
@@ -125,11 +128,28 @@ def country_posts(posts: DataFrame, places: DataFrame, code: str, start: str, en
     rows = rows.filter(F.col("place_id").isNotNull())
     rows = join_places(rows, places, {"_code": F.col("country_code"), "place_name": strip_ws("name")})
     rows = rows.filter(F.coalesce(F.col("_code") == F.lit(code), F.lit(False)))
-    best = first_by(rows, ["id"], [F.col("page_id").desc(), F.col("pos").desc()])
+    best = first_by(rows, ["id"], ["page_id", "pos"])
     return best.select("id", "author_id", post_time("created_at").alias("created_ts"), "place_id",
                        "place_name", F.col("_code").alias("country_code"))
 
 
+def slot_table(spark, start: str, end: str, every_minutes: int = 1000, width_minutes: int = 1,
+               skip: int = 0) -> DataFrame:
+    """The slots of a systematic sample as a table: index, start and end as
+    ISO strings ending in 'Z'. Slot k starts at start + k * every; slots
+    from ``skip`` on whose start lies before ``end`` are listed. Built with
+    ``sequence`` from one row; its size is the number of slots."""
+    s = F.lit(start).cast("timestamp")
+    e = F.lit(end).cast("timestamp")
+    step = F.expr(f"make_dt_interval(0, 0, {int(every_minutes)}, 0)")
+    starts = spark.range(1).select(F.posexplode(F.sequence(s, e, step)).alias("slot", "slot_ts"))
+    starts = starts.filter((F.col("slot") >= skip) & (F.col("slot_ts") < e))
+    fmt = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+    end_ts = F.col("slot_ts") + F.expr(f"make_dt_interval(0, 0, {int(width_minutes)}, 0)")
+    return starts.select(F.col("slot").cast("int").alias("slot"), F.date_format("slot_ts", fmt).alias("start_time"),
+                         F.date_format(end_ts, fmt).alias("end_time"))
+
+
 def time_slots(start: str, end: str, every_minutes: int = 1000, width_minutes: int = 1, skip: int = 0):
     """The arithmetic of a systematic slot sample, for use in expressions:
     slot k covers [start + k*every, start + k*every + width)."""

@@ -14,10 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.entities import lower_tags
 from postlake.functions.time import month_label, post_time
-from postlake.operators import dimensions
-from postlake.operators.posts import post_summary
+from postlake.operators import dimensions, periods
 from postlake.session import job_folder
 from postlake.tables import Archive
 
@@ -158,13 +156,9 @@ def approx_top_hashtags(spark: SparkSession, folder: str, min_share: float = 0.0
     A post's month depends on all its rows, so posts are first reduced by
     id; counting (month, tag) pairs afterwards is a partial aggregation, and
     its counts are exact, well within any error bound."""
-    posts = Archive(spark, folder).raw_posts
-    per_post = post_summary(posts, extra={"_tags": F.array_distinct(F.flatten(F.collect_list(lower_tags("entities"))))})
-    tagged = per_post.filter(F.col("created_ts").isNotNull() & (F.size("_tags") > 0)).select(
-        month_label("created_ts").alias("month"), "_tags")
-    totals = tagged.groupBy("month").agg(F.count(F.lit(1)).alias("_all"))
-    counts = tagged.select("month", F.explode("_tags").alias("tag")).groupBy("month", "tag").agg(
-        F.count(F.lit(1)).alias("posts"))
+    rows = periods.tagged_months(Archive(spark, folder).raw_posts)
+    totals = rows.select("month", "id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("_all"))
+    counts = rows.groupBy("month", "tag").agg(F.count(F.lit(1)).alias("posts"))
     out = counts.join(totals, "month").filter(F.col("posts") >= F.col("_all") * min_share)
     return out.select("month", "tag", F.col("posts").cast("double").alias("posts"))
 
