@@ -28,6 +28,17 @@ from postlake.operators.sentiment import score_posts
 PROFILE_FIELDS = ("name", "username", "location", "description", "created_at")
 
 
+def by_page(*frames: DataFrame) -> list[DataFrame]:
+    """Hash-partition each table by page_id with the same partition count.
+
+    Every lookup of the wide and flat tables is keyed by (page_id, ...), and
+    a page holds a bounded number of rows, so once all inputs share this
+    partitioning the per-page dedupes and joins need no further shuffle
+    (with ``spark.sql.requireAllClusterKeysForCoPartition`` off, as
+    ``postlake.session`` sets it)."""
+    return [f.repartition("page_id") for f in frames]
+
+
 def timed_rows(posts: DataFrame) -> DataFrame:
     """Newest row per (page_id, id) whose created_at is longer than a bare
     date."""
@@ -36,6 +47,7 @@ def timed_rows(posts: DataFrame) -> DataFrame:
 
 def post_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Post and author columns of the flat table."""
+    posts, users = by_page(posts, users)
     rows = join_authors(timed_rows(posts), users, {
         "username": strip_ws("name"),
         "username_account": strip_ws("username"),
@@ -57,6 +69,7 @@ def post_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 def geo_fields(posts: DataFrame, places: DataFrame) -> DataFrame:
     """Geography columns of the flat table."""
+    posts, places = by_page(posts, places)
     rows = join_places(with_place_id(latest_in_page(posts)), places, {
         "placeid": F.col("id"),
         "place": strip_ws("name"),
@@ -97,6 +110,7 @@ def media_urls(posts: DataFrame, media: DataFrame) -> DataFrame:
 
 def url_fields(posts: DataFrame, media: DataFrame) -> DataFrame:
     """Entity links then media links, joined by ';'."""
+    posts, media = by_page(posts, media)
     rows = latest_in_page(posts).select("page_id", "id", "entities", "attachments")
     joined = rows.join(media_urls(rows, media), ["page_id", "id"], "left")
     all_urls = F.concat(entity_urls("entities"), F.coalesce("_media_urls", F.array().cast("array<string>")))
@@ -107,6 +121,7 @@ def url_fields(posts: DataFrame, media: DataFrame) -> DataFrame:
 def metric_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The post's repost count and its author's follower and list counts
     from the same page."""
+    posts, users = by_page(posts, users)
     rows = join_authors(latest_in_page(posts), users, {
         "followerscount": F.col("public_metrics.followers_count"),
         "listedcount": F.col("public_metrics.listed_count"),
@@ -134,6 +149,7 @@ def post_attributes(posts: DataFrame) -> DataFrame:
 def denormalize(posts: DataFrame, users: DataFrame, places: DataFrame, media: DataFrame,
                 polls: DataFrame, included: DataFrame, page_log: DataFrame) -> DataFrame:
     """One wide row per (page_id, id) of usable pages."""
+    posts, users, places, media, polls, included = by_page(posts, users, places, media, polls, included)
     rows = with_place_id(latest_in_page(usable_posts(posts, page_log)))
     rows = join_places(rows, places, {
         "place_name": F.col("name"),
@@ -178,6 +194,7 @@ def flatten(posts: DataFrame, users: DataFrame, places: DataFrame, media: DataFr
             page_log: DataFrame, lexicon: DataFrame, with_sentiment: bool = True) -> DataFrame:
     """The 46-column flat table, one row per (page_id, id) of usable pages
     with a valid post time, plus page_id for lineage."""
+    posts, users, places, media = by_page(posts, users, places, media)
     rows = with_place_id(timed_rows(usable_posts(posts, page_log)))
     rows = join_authors(rows, users, {
         "username": clean_field("name"),

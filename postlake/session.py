@@ -15,6 +15,9 @@ UTC_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables hash-partitioned by page_id already satisfy joins on
+    # (page_id, key): do not shuffle them again for the extra key.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
