@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from postlake.functions.text import clean_text
 from postlake.functions.time import post_time
 from postlake.operators import flatten as fl
-from postlake.operators.pages import join_authors, join_places, latest_in_page, with_place_id
+from postlake.operators.pages import join_authors, join_places, latest_in_page
 
 
 def page_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -49,8 +49,9 @@ def run(query_builder, checkpoint: str, available_now: bool = True) -> Streaming
 
 
 def denormalize_batch(posts: DataFrame, users: DataFrame, places: DataFrame) -> DataFrame:
-    """A batch's posts joined to their own pages' author and place."""
-    rows = with_place_id(latest_in_page(posts))
+    """A batch's posts joined to their own pages' author and to the place
+    named by geo.place_id as given."""
+    rows = latest_in_page(posts).withColumn("place_id", F.col("geo.place_id"))
     rows = join_authors(rows, users, {"username": F.col("username")})
     rows = join_places(rows, places, {"country_code": F.col("country_code")})
     return rows.select("page_id", "id", "pos", "author_id", post_time("created_at").alias("created_ts"),
