@@ -42,12 +42,6 @@ def mention_edges(posts: DataFrame) -> DataFrame:
     return mention_pairs(posts).groupBy("author_id", "handle").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _checkpoint(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
-
-
 def reply_parents(posts: DataFrame) -> DataFrame:
     """(id, parent): the smallest (as an integer) replied-to id per post,
     null when the post replies to nothing."""
@@ -132,19 +126,23 @@ def influence_rank(posts: DataFrame, users: DataFrame, damping: float = 0.85, to
     edges to current scores and one aggregation by target. The node count
     and the dangling mass are scalars read back per round."""
     edges = mention_graph(posts, users)
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("share"))
-    links = links.checkpoint(eager=True)
+    # Links and scores share a hash partitioning on the node, so each round
+    # shuffles only the flow aggregated by target.
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("share")) \
+        .repartition(parts, "src").checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("handle")).union(edges.select(F.col("dst").alias("handle"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("handle", F.lit(None).cast("double").alias("score"))
     senders = out_w.select(F.col("src").alias("handle"), F.lit(True).alias("_sends"))
     ranks = nodes.join(senders, "handle", "left").select(
-        "handle", F.coalesce("_sends", F.lit(False)).alias("sends"), F.lit(1.0 / n).alias("score"))
-    ranks = ranks.checkpoint(eager=True)
-    dangling = ranks.filter(~F.col("sends")).agg(F.sum("score")).first()[0] or 0.0
+        "handle", F.coalesce("_sends", F.lit(False)).alias("sends")).repartition(parts, "handle") \
+        .checkpoint(eager=True)
+    n = ranks.count()
+    if n == 0:
+        return ranks.select("handle", F.lit(None).cast("double").alias("score"))
+    ranks = ranks.withColumn("score", F.lit(1.0 / n))
+    dangling = ranks.filter(~F.col("sends")).count() / n
     previous = None
     for round_no in range(1, max_rounds + 1):
         flow = links.join(ranks.select(F.col("handle").alias("src"), "score"), "src").groupBy("dst").agg(
@@ -154,7 +152,7 @@ def influence_rank(posts: DataFrame, users: DataFrame, damping: float = 0.85, to
             "handle", "sends",
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"))
-        new = _checkpoint(new, round_no) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
+        new = new.checkpoint(eager=True) if round_no % CHECKPOINT_EVERY == 0 else new.persist()
         delta, dangling = new.agg(
             F.sum(F.abs(F.col("score") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("sends"), F.col("score"))), F.lit(0.0)),
