@@ -141,11 +141,16 @@ def latest_in_page_where(posts: DataFrame, predicate: Column) -> DataFrame:
     """Rows that satisfy ``predicate`` and are the largest-pos row of their
     (page_id, id), one per (page_id, id).
 
-    Only the narrow (page_id, id, pos) keys of all rows are aggregated; the
-    wide rows are filtered before they move, so a selective search never
-    shuffles the whole archive."""
-    newest = posts.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
-    kept = posts.filter(predicate).join(newest, ["page_id", "id", "pos"], "left_semi")
+    The matching rows are found first; only the (page_id, id) keys they
+    name are then looked up among all rows for their largest pos. A
+    selective search thus never aggregates the whole archive: the key
+    lookup is a semi-join whose small side the adaptive planner
+    broadcasts."""
+    hits = posts.filter(predicate)
+    keys = hits.select("page_id", "id").distinct()
+    candidates = posts.select("page_id", "id", "pos").join(keys, ["page_id", "id"], "left_semi")
+    newest = candidates.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
+    kept = hits.join(newest, ["page_id", "id", "pos"], "left_semi")
     return kept.dropDuplicates(["page_id", "pos"])
 
 
