@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from postlake.functions.geo import place_id as clean_place_id
 
@@ -41,8 +42,15 @@ def first_by(df: DataFrame, keys: list[str], order: list) -> DataFrame:
 def latest_in_page(posts: DataFrame) -> DataFrame:
     """One row per (page_id, id): the one with the largest pos.
 
-    Identical copies share their pos, so this also drops them."""
-    return first_by(posts, ["page_id", "id"], ["pos"])
+    The largest pos per key is a narrow, fixed-width hash aggregation; the
+    rows holding it are kept by a semi-join, and identical copies of a row
+    (which share page_id and pos) collapse in a hash ``distinct``. Both
+    aggregations combine map-side, so many copies of one post never reach
+    one task as raw rows."""
+    if any(isinstance(f.dataType, MapType) for f in posts.schema.fields):
+        return first_by(posts, ["page_id", "id"], ["pos"])
+    newest = posts.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
+    return posts.join(newest, ["page_id", "id", "pos"], "left_semi").distinct()
 
 
 def latest_copy(posts: DataFrame, key: str = "id") -> DataFrame:
