@@ -10,6 +10,7 @@ from postlake.functions.geo import centroid_lat, centroid_lon
 from postlake.functions.search import Expr, has_geo, id_as_number
 from postlake.functions.text import clean_text, strip_ws
 from postlake.functions.time import in_range, post_time
+from postlake.operators.posts import broadcast_if_small
 from postlake.operators.ranking import group_rank
 from postlake.operators.pages import (
     first_by,
@@ -99,11 +100,12 @@ def cohort_posts(posts: DataFrame, cohort: DataFrame, start: str, end: str) -> D
     """Geotagged posts by cohort authors in [start, end), one per id.
 
     The cohort is a semi-join: repeated or single ids need no special case.
-    It is small in practice but not bounded, so the join strategy is left to
-    the adaptive planner, which broadcasts it only when it measures small."""
+    It is broadcast only after its row count is checked; a larger list is
+    shuffled, and the adaptive planner splits the partition of a busy
+    author."""
     geotagged = has_geo()
     rows = posts.filter(geotagged & in_range(post_time("created_at"), start, end))
-    rows = rows.join(cohort, rows["author_id"] == cohort["userid"], "left_semi")
+    rows = rows.join(broadcast_if_small(cohort), rows["author_id"] == cohort["userid"], "left_semi")
     best = first_by(rows, ["id"], ["page_id", "pos"])
     return best.select("id", "author_id", post_time("created_at").alias("created_ts"),
                        F.col("geo.place_id").alias("place_id"))
