@@ -164,31 +164,36 @@ def latest_in_page_where(posts: DataFrame, predicate: Column) -> DataFrame:
 
 def nest_side_rows(posts: DataFrame, side: DataFrame, key_field: str, side_key: str, out: str,
                    prefix: str = "") -> DataFrame:
-    """(page_id, id, out): per post, the rows of its page's side table whose
-    key is listed in ``key_field``, in side-table order (``pos``), each side
-    row once, fields named ``<prefix><field>``; NULL when the post lists
-    nothing, empty when nothing matches.
+    """(page_id, id, out): per post (its latest row in the page), the rows of
+    its page's side table whose key it lists in ``key_field``, in order of
+    the key's first listing, fields named ``<prefix><field>``; NULL when
+    the post lists nothing, empty when nothing matches. A key named by two
+    side rows of the page keeps the greater row.
 
     The listed keys are exploded and equi-joined on (page_id, key), so the
     lookup is a hash join, not a scan of the side table per post; the
     gathered array per post is bounded by the keys the post lists."""
     listed = latest_in_page(posts.select("page_id", "id", "pos", F.col(key_field).alias("_keys"))) \
         .select("page_id", "id", F.array_distinct("_keys").alias("_keys"))
-    keys = listed.select("page_id", "id", F.explode("_keys").alias("_key"))
+    keys = listed.select("page_id", "id", F.posexplode("_keys").alias("_k", "_key"))
     cols = [c for c in side.columns if c != "page_id"]
-    order = F.col("pos") if "pos" in side.columns else F.lit(0)
-    side_rows = side.select(F.col("page_id").alias("_s_page_id"), F.col(side_key).alias("_s_key"),
-                            order.alias("_s_pos"), F.struct(*[F.col(c).alias(prefix + c) for c in cols]).alias("_row"))
-    cond = (keys["page_id"] == side_rows["_s_page_id"]) & (keys["_key"] == side_rows["_s_key"])
-    hits = keys.join(side_rows, cond).select("page_id", "id", "_s_pos", "_row").distinct()
+    rows = side.select(F.col("page_id").alias("_s_page_id"), F.col(side_key).alias("_s_key"),
+                       F.struct(*[F.col(c).alias(prefix + c) for c in cols]).alias("_row"))
+    rows = rows.groupBy("_s_page_id", "_s_key").agg(F.max_by("_row", F.to_json("_row", _JSON)).alias("_row"))
+    cond = (keys["page_id"] == rows["_s_page_id"]) & (keys["_key"] == rows["_s_key"])
+    hits = keys.join(rows, cond).select("page_id", "id", "_k", "_row")
     gathered = hits.groupBy("page_id", "id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_s_pos").alias("p"), F.col("_row").alias("r")))),
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_k").alias("k"), F.col("_row").alias("r")))),
                     lambda x: x.getField("r")).alias("_rows"))
     joined = listed.join(gathered, ["page_id", "id"], "left")
-    empty = F.array().cast(f"array<{side_rows.schema['_row'].dataType.simpleString()}>")
+    empty = F.array().cast(f"array<{rows.schema['_row'].dataType.simpleString()}>")
     return joined.select("page_id", "id", F.when(F.size("_keys") > 0, F.coalesce("_rows", empty)).alias(out))
 
 
+# JSON rendering that keeps null fields, so every object has the same keys.
+_JSON = {"ignoreNullFields": "false"}
+
+
 def attachments_json(nested) -> Column:
-    """Nested side rows as JSON text, one object per row."""
-    return F.to_json(F.col(nested) if isinstance(nested, str) else nested)
+    """Nested side rows as JSON text, one object per row, null fields kept."""
+    return F.to_json(F.col(nested) if isinstance(nested, str) else nested, _JSON)

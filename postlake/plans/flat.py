@@ -10,6 +10,7 @@ from postlake.functions.text import SHORT_LINK_PREFIX, WHITE_SPACE
 from postlake.functions.text import strip_links_mentions as strip_links_mentions_col
 from postlake.operators import flatten as fl
 from postlake.functions.text import clean_field, strip_ws
+from postlake.operators.pages import attachments_json, latest_in_page, nest_side_rows
 from postlake.plans import sqlparts as q
 from postlake.session import job_folder
 from postlake.tables import Archive
@@ -282,3 +283,44 @@ def embedded_place_fields(posts_with_place: DataFrame) -> DataFrame:
         strip_ws(pl.getField("country")).alias("country"),
     )
     return rows.dropDuplicates(["page_id", "pos"])
+
+
+def nested_attachments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post and page, the page's media and polls the post lists, nested
+    in listing order and rendered as JSON with prefixed keys."""
+    a = Archive(spark, folder)
+    posts, media, polls = fl.by_page(a.raw_posts, a.raw_media, a.raw_polls)
+    m = nest_side_rows(posts, media, "attachments.media_keys", "media_key", "media", "media_table_")
+    p = nest_side_rows(posts, polls, "attachments.poll_ids", "id", "polls", "polls_table_")
+    ids = latest_in_page(posts.select("page_id", "id", "pos")).select("page_id", "id")
+    out = ids.join(m, ["page_id", "id"], "left").join(p, ["page_id", "id"], "left")
+    return out.select("page_id", "id", attachments_json("media").alias("media_json"),
+                      attachments_json("polls").alias("polls_json"))
+
+
+def _nested_sql(field: str, side: str, key: str, prefix: str, cols: list[str]) -> str:
+    obj = ", ".join(f"'{prefix}{c}': s.{c}" for c in cols)
+    return f"""
+  SELECT p.page_id, p.id,
+    CASE WHEN len(list_distinct(p.{field})) > 0 THEN coalesce((
+      SELECT list(j ORDER BY k) FROM (
+        SELECT min(u.k) AS k, any_value(x.j) AS j
+        FROM (SELECT unnest(p.{field}) AS key, generate_subscripts(p.{field}, 1) AS k) u
+        JOIN (SELECT {key} AS key, max(to_json({{{obj}}})) AS j FROM {side} s WHERE s.page_id = p.page_id GROUP BY {key}) x
+          ON x.key = u.key
+        GROUP BY u.key)), []) END AS v
+  FROM lp p"""
+
+
+NESTED_ATTACHMENTS_SQL = f"""
+WITH lp AS ({q.latest_in_page()[1:-1]}),
+m AS ({_nested_sql('attachments.media_keys', 'raw_media', 'media_key', 'media_table_',
+                   ['media_key', 'type', 'url', 'preview_image_url', 'width', 'height', 'duration_ms',
+                    'public_metrics'])}),
+pl AS ({_nested_sql('attachments.poll_ids', 'raw_polls', 'id', 'polls_table_',
+                    ['id', 'duration_minutes', 'end_datetime', 'voting_status', 'options'])})
+SELECT lp.page_id, lp.id,
+  CASE WHEN m.v IS NULL THEN NULL ELSE '[' || array_to_string(m.v, ',') || ']' END AS media_json,
+  CASE WHEN pl.v IS NULL THEN NULL ELSE '[' || array_to_string(pl.v, ',') || ']' END AS polls_json
+FROM lp LEFT JOIN m USING (page_id, id) LEFT JOIN pl USING (page_id, id)
+"""

@@ -21,3 +21,8 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert_same(job(spark, folder), sql, folder)
+
+
+def test_nested_attachments(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(plans.nested_attachments(spark, folder), plans.NESTED_ATTACHMENTS_SQL, folder)

@@ -30,7 +30,7 @@ def test_sanitize_and_union(spark):
     assert u.columns == ["a", "b"] and u.count() == 3
 
 
-def test_nest_side_rows_keeps_side_order(spark):
+def test_nest_side_rows_in_listing_order(spark):
     posts = spark.createDataFrame([
         (1, 0, "p1", ["m2", "m1", "m2", "zz"]), (1, 1, "p2", None), (1, 2, "p3", ["zz"]),
     ], "page_id long, pos int, id string, media_keys array<string>")
@@ -38,10 +38,10 @@ def test_nest_side_rows_keeps_side_order(spark):
                                   "page_id long, pos int, media_key string, type string")
     out = nest_side_rows(posts, media, "media_keys", "media_key", "media", "media_table_")
     got = {r.id: r.media for r in out.collect()}
-    assert [m.media_table_media_key for m in got["p1"]] == ["m1", "m2"]
+    assert [m.media_table_media_key for m in got["p1"]] == ["m2", "m1"]
     assert got["p2"] is None and got["p3"] == []
     js = json.loads(out.filter("id = 'p1'").select(attachments_json("media")).first()[0])
-    assert js[0]["media_table_type"] == "photo"
+    assert js[0]["media_table_type"] == "video" and js[1]["media_table_media_key"] == "m1"
 
 
 def test_slot_table(spark):
