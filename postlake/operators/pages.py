@@ -50,7 +50,7 @@ def latest_in_page(posts: DataFrame) -> DataFrame:
     if any(isinstance(f.dataType, MapType) for f in posts.schema.fields):
         return first_by(posts, ["page_id", "id"], ["pos"])
     newest = posts.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
-    return posts.join(newest, ["page_id", "id", "pos"], "left_semi").distinct()
+    return posts.join(newest, ["page_id", "id", "pos"], "left_semi").select(*posts.columns).distinct()
 
 
 def latest_copy(posts: DataFrame, key: str = "id") -> DataFrame:
@@ -158,7 +158,7 @@ def latest_in_page_where(posts: DataFrame, predicate: Column) -> DataFrame:
     keys = hits.select("page_id", "id").distinct()
     candidates = posts.select("page_id", "id", "pos").join(keys, ["page_id", "id"], "left_semi")
     newest = candidates.groupBy("page_id", "id").agg(F.max("pos").alias("pos"))
-    kept = hits.join(newest, ["page_id", "id", "pos"], "left_semi")
+    kept = hits.join(newest, ["page_id", "id", "pos"], "left_semi").select(*posts.columns)
     return kept.dropDuplicates(["page_id", "pos"])
 
 
