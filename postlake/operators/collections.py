@@ -131,7 +131,7 @@ def chunk_manifest(rows: DataFrame) -> DataFrame:
         F.min("created_at").alias("oldest"),
         F.max("created_at").alias("newest"),
     )
-    name = F.translate(F.concat_ws("_", "oldest", "newest", F.col("rows").cast("string")), ":", "_")
+    name = stem(F.col("oldest"), F.col("newest"), F.col("rows"))
     return m.select("collection_id", "chunk", "pages", "rows", "oldest", "newest", name.alias("name"))
 
 
@@ -183,3 +183,25 @@ def page_refetch_check(page_log: DataFrame, posts: DataFrame) -> DataFrame:
     delay = (F.unix_micros("fetched_at") - F.unix_micros("_first_at")) / 3_600e6
     return out.select("page_id", "original_id", F.col("posts").cast("bigint").alias("posts"),
                       delay.alias("delay_hours"))
+
+
+def stem(oldest, newest, rows):
+    """File stem of a batch: oldest and newest post time and the row count,
+    joined by '_', with every ':' turned into '_'."""
+    return F.translate(F.concat_ws("_", oldest, newest, rows.cast("string")), ":", "_")
+
+
+def page_manifest(page_log: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per logged page with stored rows: its oldest and newest valid post
+    time, distinct and raw row counts, the stem computed from them and the
+    stem the fetch log recorded, and whether the two agree."""
+    timed = posts.filter(post_time("created_at").isNotNull())
+    raw = timed.groupBy("page_id").agg(F.count(F.lit(1)).alias("raw_rows"))
+    distinct = timed.dropDuplicates(["page_id", "pos"]).groupBy("page_id").agg(
+        F.min("created_at").alias("oldest"), F.max("created_at").alias("newest"),
+        F.count(F.lit(1)).alias("rows"))
+    m = distinct.join(raw, "page_id").join(page_log.select("page_id", "collection_id", "file_stem"), "page_id")
+    computed = stem(F.col("oldest"), F.col("newest"), F.col("rows"))
+    return m.select("page_id", "collection_id", "oldest", "newest", "rows", "raw_rows",
+                    computed.alias("stem"), F.col("file_stem").alias("logged_stem"),
+                    F.coalesce(computed == F.col("file_stem"), F.lit(False)).alias("matches"))

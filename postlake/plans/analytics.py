@@ -508,3 +508,24 @@ def mention_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts ranked by a damped random-walk score on the mention graph."""
     a = Archive(spark, folder)
     return graph.influence_rank(a.raw_posts, a.raw_users)
+
+
+def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored page, the file stem computed from its posts beside the
+    stem the fetch log recorded; a mismatch points at lost or repeated
+    rows."""
+    a = Archive(spark, folder)
+    return collections.page_manifest(a.page_log, a.raw_posts)
+
+
+PAGE_MANIFEST_SQL = f"""
+WITH t AS (SELECT * FROM raw_posts WHERE {TS} IS NOT NULL),
+r AS (SELECT page_id, count(*) AS raw_rows FROM t GROUP BY page_id),
+d AS (SELECT page_id, min(created_at) AS oldest, max(created_at) AS newest, count(*) AS rows
+      FROM (SELECT DISTINCT ON (page_id, pos) * FROM t) GROUP BY page_id),
+m AS (SELECT d.*, r.raw_rows, l.collection_id, l.file_stem,
+        replace(d.oldest || '_' || d.newest || '_' || CAST(d.rows AS VARCHAR), ':', '_') AS stem
+      FROM d JOIN r USING (page_id) JOIN page_log l USING (page_id))
+SELECT page_id, collection_id, oldest, newest, rows, raw_rows, stem, file_stem AS logged_stem,
+  coalesce(stem = file_stem, false) AS matches FROM m
+"""

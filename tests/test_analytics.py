@@ -30,6 +30,7 @@ CASES = [
     (plans.chunk_manifest, plans.CHUNK_MANIFEST_SQL),
     (plans.page_refetch_check, plans.PAGE_REFETCH_CHECK_SQL),
     (plans.poll_outcomes, plans.POLL_OUTCOMES_SQL),
+    (plans.page_manifest, plans.PAGE_MANIFEST_SQL),
 ]
 
 
