@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from postlake.functions import geo
 from postlake.functions.entities import entity_urls, hashtags_column, mentions_column
 from postlake.functions.text import clean_field, clean_text, delimiter_safe, strip_ws
-from postlake.functions.time import post_time
 from postlake.operators.pages import (
     join_authors,
     join_places,
@@ -264,7 +263,3 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score per distinct (page_id, pos)."""
     rows = posts.select("page_id", "pos", "text").dropDuplicates(["page_id", "pos"])
     return score_posts(rows, lexicon, "text", "score").select("page_id", "pos", "score")
-
-
-def created_ts(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("created_ts", post_time("created_at"))

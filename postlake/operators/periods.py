@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.entities import lower_tags
 from postlake.functions.search import id_as_number
-from postlake.functions.time import month_label, post_time
+from postlake.functions.time import month_label
 from postlake.operators.posts import post_summary
 
 BUCKET_UNITS = ("minute", "hour", "day", "week", "month")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import geo
-from postlake.functions.time import post_time
 from postlake.operators.pages import join_places, with_place_id
 from postlake.operators.posts import post_summary
 from postlake.operators.sentiment import score_posts
@@ -69,7 +68,3 @@ def daily_sentiment_by_country(posts: DataFrame, places: DataFrame, lexicon: Dat
     dated = scored.join(times, "id").select("id", "country_code", F.to_date("created_ts").alias("day"), "score")
     return dated.groupBy("country_code", "day").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("score").alias("mean_score"))
-
-
-def post_times(posts: DataFrame) -> DataFrame:
-    return posts.select("id", post_time("created_at").alias("t"))

@@ -54,11 +54,6 @@ def geo_search(posts: DataFrame, users: DataFrame, places: DataFrame, expression
     )
 
 
-def distinct_ids(rows: DataFrame, *extra: str) -> DataFrame:
-    """One row per post id among the selected rows."""
-    return rows.select("id", *extra).dropDuplicates(["id"])
-
-
 def select_ids(posts: DataFrame, predicate: Column) -> DataFrame:
     """Distinct post ids with at least one row satisfying the predicate."""
     return posts.filter(predicate).select("id").distinct()

@@ -8,7 +8,6 @@ standing report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlake.functions.entities import is_repost
 from postlake.functions.search import (
