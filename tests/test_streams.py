@@ -107,3 +107,29 @@ def test_dedupe_independent_of_arrival_order(spark, folder, tmp_path):
     assert_same(counts.deduplicated(spark, sink), """
       SELECT p.id, p.page_id, p.pos, l.fetched_at FROM raw_posts p JOIN page_log l USING (page_id)
       QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY l.fetched_at, p.page_id, p.pos) = 1""", folder)
+
+
+def test_layers_replay_leaves_every_layer_unchanged(spark, folder, tmp_path):
+    posts = spark.read.parquet(f"{folder}/raw_posts.parquet")
+    landing = str(tmp_path / "landing")
+    posts.repartition(2, "page_id").write.parquet(landing)
+    side = {name: spark.read.parquet(f"{folder}/{table}.parquet") for name, table in (
+        ("users", "raw_users"), ("places", "raw_places"), ("media", "raw_media"), ("polls", "raw_polls"),
+        ("included", "raw_included"), ("page_log", "page_log"), ("lexicon", "valence_lexicon"))}
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    ingest.stream_layers(spark, landing, posts.schema, side, sink, ck)
+
+    def snapshot():
+        return {layer: sorted(map(tuple, spark.read.parquet(f"{sink}/{layer}").select("batch_id").groupBy(
+            "batch_id").count().collect())) for layer in ("raw", "wide", "flat")}
+
+    before = snapshot()
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    ingest.stream_layers(spark, landing, posts.schema, side, sink, ck)
+    assert snapshot() == before
+    assert sum(n for _, n in before["raw"]) == posts.count()
