@@ -14,6 +14,7 @@ from postlake.functions.search import (
     Lang,
     Phrase,
     Word,
+    has_geo,
     id_between,
     lang_is,
     matches_phrase,
@@ -290,3 +291,15 @@ FROM s WHERE within >= 0 AND within < 60000000 AND slot >= 0
   AND make_timestamp(epoch_us(TIMESTAMP '2021-01-01') + slot * 60000000000) < TIMESTAMP '2022-01-01'
 GROUP BY id
 """
+
+
+def search_has_geo(spark: SparkSession, folder: str, negate: bool = False) -> DataFrame:
+    """Distinct post ids with a row carrying a place id or exact
+    coordinates (or, negated, with a row carrying neither)."""
+    pred = has_geo()
+    return selection.select_ids(Archive(spark, folder).raw_posts, ~pred if negate else pred)
+
+
+SEARCH_HAS_GEO_SQL = (
+    "SELECT DISTINCT id FROM raw_posts WHERE geo.place_id IS NOT NULL OR geo.coordinates IS NOT NULL"
+)

@@ -20,6 +20,7 @@ CASES = [
     (plans.cohort_posts, plans.COHORT_POSTS_SQL),
     (plans.order_cohort, plans.ORDER_COHORT_SQL),
     (plans.sample_time_slots, plans.SAMPLE_TIME_SLOTS_SQL),
+    (plans.search_has_geo, plans.SEARCH_HAS_GEO_SQL),
 ]
 
 
