@@ -18,11 +18,16 @@ UTC_SETTINGS = {
     # Tables hash-partitioned by page_id already satisfy joins on
     # (page_id, key): do not shuffle them again for the extra key.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Text scoring and regex search cost CPU per row, not per byte: let
+    # adaptive coalescing keep small shuffle partitions apart so that such
+    # stages use every core. Large inputs never reach this floor.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and keep adaptive execution on."""
+    """Pin the session time zone to UTC and apply the job settings above
+    (adaptive execution, co-partitioned joins, partition floor)."""
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
