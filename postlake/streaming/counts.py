@@ -79,8 +79,10 @@ def progress_streams(spark: SparkSession, log_source: str, log_schema: StructTyp
     def posts(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(["page_id", "pos"]), f"{sink}/posts", batch_id)
 
-    return [run(log.writeStream.foreachBatch(pages), f"{checkpoint}/pages"),
-            run(rows.writeStream.foreachBatch(posts), f"{checkpoint}/posts")]
+    queries = [run(log.writeStream.queryName("fetch_log").foreachBatch(pages), f"{checkpoint}/pages"),
+               run(rows.writeStream.queryName("stored_rows").foreachBatch(posts), f"{checkpoint}/posts")]
+    write_rates(spark, queries, f"{sink}/rates")
+    return queries
 
 
 def progress_report(spark: SparkSession, sink: str) -> DataFrame:
@@ -99,10 +101,18 @@ def progress_report(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def batch_rates(queries: list[StreamingQuery]) -> list[dict]:
-    """Rows and rows per second of each completed micro-batch."""
+    """Rows and rows per second of each completed micro-batch, from the
+    queries' progress reports (one small record per batch)."""
     out = []
     for q in queries:
         for p in q.recentProgress:
-            out.append({"name": q.name, "batch": p["batchId"], "rows": p["numInputRows"],
-                        "rows_per_second": p.get("processedRowsPerSecond")})
+            out.append((q.name, int(p["batchId"]), int(p["numInputRows"]),
+                        float(p.get("processedRowsPerSecond") or 0.0)))
     return out
+
+
+def write_rates(spark: SparkSession, queries: list[StreamingQuery], path: str) -> None:
+    """Append this run's per-batch rates to the rates table."""
+    rows = batch_rates(queries)
+    schema = "query string, batch bigint, rows bigint, rows_per_second double"
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)

@@ -133,3 +133,18 @@ def test_layers_replay_leaves_every_layer_unchanged(spark, folder, tmp_path):
     ingest.stream_layers(spark, landing, posts.schema, side, sink, ck)
     assert snapshot() == before
     assert sum(n for _, n in before["raw"]) == posts.count()
+
+
+def test_progress_reports_rates(spark, folder, tmp_path):
+    log = spark.read.parquet(f"{folder}/page_log.parquet")
+    posts = spark.read.parquet(f"{folder}/raw_posts.parquet")
+    log_src, posts_src = str(tmp_path / "log"), str(tmp_path / "posts")
+    log.repartition(2).write.parquet(log_src)
+    posts.repartition(3, "page_id").write.parquet(posts_src)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    counts.progress_streams(spark, log_src, log.schema, posts_src, posts.schema, sink, ck)
+    rates = spark.read.parquet(f"{sink}/rates")
+    per_query = {r.query: r.rows for r in rates.groupBy("query").agg(F.sum("rows").alias("rows")).collect()}
+    assert per_query == {"fetch_log": log.count(), "stored_rows": posts.count()}
+    report = counts.progress_report(spark, sink)
+    assert report.agg(F.sum("pages") + F.sum("throttled")).first()[0] <= log.count()
