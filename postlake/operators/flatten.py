@@ -15,13 +15,19 @@ from postlake.functions import geo
 from postlake.functions.entities import entity_urls, hashtags_column, mentions_column
 from postlake.functions.text import clean_field, clean_text, delimiter_safe, strip_ws
 from postlake.operators.pages import (
+    attachments_json,
+    first_by,
     join_authors,
     join_places,
     latest_in_page,
     matched_media_keys,
+    nest_side_rows,
+    page_places,
+    page_users,
     with_place_id,
 )
 from postlake.operators.quality import usable_posts
+from postlake.operators.schema import order_columns, prefix_columns
 from postlake.operators.sentiment import score_posts
 
 PROFILE_FIELDS = ("name", "username", "location", "description", "created_at")
@@ -263,3 +269,30 @@ def sentiment_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score per distinct (page_id, pos)."""
     rows = posts.select("page_id", "pos", "text").dropDuplicates(["page_id", "pos"])
     return score_posts(rows, lexicon, "text", "score").select("page_id", "pos", "score")
+
+
+def wide_export_rows(posts: DataFrame, users: DataFrame, places: DataFrame, media: DataFrame, polls: DataFrame,
+                     included: DataFrame, page_log: DataFrame) -> DataFrame:
+    """The wide table as a delimited export: every post column, then each
+    side table's columns under its prefix (``places_table_``,
+    ``users_table_``, ``tweets_table_``), media and polls as JSON arrays,
+    all columns in alphabetical order. The included post is the page's post
+    with the post's own id."""
+    posts, users, places, media, polls, included = by_page(posts, users, places, media, polls, included)
+    rows = with_place_id(latest_in_page(usable_posts(posts, page_log)))
+    u = prefix_columns(page_users(users), "users_table_").withColumnRenamed("page_id", "_u_page")
+    rows = rows.join(u, (rows["page_id"] == u["_u_page"]) & (rows["author_id"] == u["users_table_id"]), "left") \
+        .drop("_u_page")
+    p = prefix_columns(page_places(places), "places_table_").withColumnRenamed("page_id", "_p_page")
+    rows = rows.join(p, (rows["page_id"] == p["_p_page"]) & (rows["place_id"] == p["places_table_id"]), "left") \
+        .drop("_p_page")
+    inc = first_by(included, ["page_id", "id"], [F.to_json(F.struct(*included.columns))])
+    t = prefix_columns(inc, "tweets_table_").withColumnRenamed("page_id", "_t_page")
+    rows = rows.join(t, (rows["page_id"] == t["_t_page"]) & (rows["id"] == t["tweets_table_id"]), "left") \
+        .drop("_t_page")
+    m = nest_side_rows(posts, media, "attachments.media_keys", "media_key", "_m", "media_table_")
+    q = nest_side_rows(posts, polls, "attachments.poll_ids", "id", "_q", "polls_table_")
+    rows = rows.join(m, ["page_id", "id"], "left").join(q, ["page_id", "id"], "left")
+    rows = rows.withColumn("media_table", attachments_json("_m")).withColumn("polls_table", attachments_json("_q")) \
+        .drop("_m", "_q")
+    return order_columns(rows)
