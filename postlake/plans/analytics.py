@@ -9,6 +9,7 @@ the archive tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.operators import activity, collections, dimensions, graph, periods, places, terms
 from postlake.plans import sqlparts as q
@@ -182,7 +183,7 @@ def monthly_counts(spark: SparkSession, folder: str, start: str = MONTHLY_START,
     a = Archive(spark, folder)
     posts = a.raw_posts
     if collection_id is not None:
-        pages = a.page_log.filter(a.page_log["collection_id"] == collection_id).select("page_id")
+        pages = a.page_log.filter(F.col("collection_id") == collection_id).select("page_id")
         posts = posts.join(pages, "page_id", "left_semi")
     series = periods.monthly_counts(posts, start, end)
     target = output or job_folder(spark, "monthly-counts")

@@ -1,6 +1,7 @@
 import pytest
 
 from postlake.plans import analytics as plans
+from postlake.plans import sqlparts as q
 from tests.oracle import assert_same
 
 CASES = [
@@ -46,3 +47,32 @@ def test_quality_jobs(spark, sf001, odd):
     for folder in (sf001, odd):
         assert_same(quality.quarantine_pages(spark, folder), quality.QUARANTINE_PAGES_SQL, folder)
         assert_same(quality.validate_posts(spark, folder), quality.VALIDATE_POSTS_SQL, folder)
+
+
+def test_count_matches_with_period(spark, sf001):
+    got = {r.collection_id: (r.total, r.buckets) for r in plans.count_matches(
+        spark, sf001, "2021-01-01T00:00:00Z", "2021-03-01T00:00:00Z").collect()}
+    from tests.oracle import duck
+    want = dict((c, (int(t), int(b))) for c, t, b in duck(sf001).sql("""
+      SELECT c.collection_id, coalesce(sum(b.tweet_count), 0), count(b.collection_id)
+      FROM search_collections c LEFT JOIN count_pages b ON b.collection_id = c.collection_id
+        AND timezone('UTC', try_cast(b.bucket_start AS TIMESTAMPTZ)) >= TIMESTAMP '2021-01-01'
+        AND timezone('UTC', try_cast(b.bucket_start AS TIMESTAMPTZ)) < TIMESTAMP '2021-03-01'
+      GROUP BY 1""").fetchall())
+    assert got == want
+
+
+def test_monthly_counts_for_one_collection(spark, sf001, tmp_path):
+    out = str(tmp_path / "series")
+    got = {r.month: r.tweet_count for r in plans.monthly_counts(
+        spark, sf001, "2021-01-15T00:00:00Z", "2021-06-15T00:00:00Z", "vaccine_au", output=out).collect()}
+    assert list(got) == sorted(got) and list(got)[0] == "2021-01" and list(got)[-1] == "2021-05"
+    from tests.oracle import duck
+    want = dict(duck(sf001).sql(f"""
+      WITH p AS (SELECT r.id, min({q.POST_TS.replace('created_at', 'r.created_at')}) AS t FROM raw_posts r
+                 JOIN page_log l USING (page_id) WHERE l.collection_id = 'vaccine_au' GROUP BY r.id)
+      SELECT strftime(t, '%Y-%m'), count(*) FROM p WHERE t >= TIMESTAMP '2021-01-01' AND t < TIMESTAMP '2021-06-01'
+      GROUP BY 1""").fetchall())
+    assert {m: n for m, n in got.items() if n} == want
+    header = open([f for f in __import__("glob").glob(out + "/*.csv")][0]).readline().strip()
+    assert header == "month,tweet_count"
