@@ -76,3 +76,20 @@ def test_monthly_counts_for_one_collection(spark, sf001, tmp_path):
     assert {m: n for m, n in got.items() if n} == want
     header = open([f for f in __import__("glob").glob(out + "/*.csv")][0]).readline().strip()
     assert header == "month,tweet_count"
+
+
+@pytest.mark.parametrize("unit", ["minute", "hour", "week", "month"])
+def test_count_by_bucket_units(spark, odd, unit):
+    sql = plans.COUNT_BY_BUCKET_SQL.replace("date_trunc('day', t)", f"date_trunc('{unit}', t)")
+    assert_same(plans.count_by_bucket(spark, odd, unit), sql, odd)
+
+
+def test_profile_fields_delimiter_safe(spark, odd):
+    from postlake.plans import flat
+
+    sql = f"""
+    SELECT page_id, id, {q.delimiter_safe('name')} AS name, {q.delimiter_safe('username')} AS username,
+      {q.delimiter_safe('location')} AS location, {q.delimiter_safe('description')} AS description,
+      {q.delimiter_safe('created_at')} AS created_at
+    FROM raw_users"""
+    assert_same(flat.clean_profile_fields(spark, odd, delimiter_safe=True), sql, odd)
