@@ -93,3 +93,19 @@ def test_profile_fields_delimiter_safe(spark, odd):
       {q.delimiter_safe('created_at')} AS created_at
     FROM raw_users"""
     assert_same(flat.clean_profile_fields(spark, odd, delimiter_safe=True), sql, odd)
+
+
+def test_other_parameters(spark, odd, sf001):
+    from postlake.plans import search
+
+    assert_same(plans.top_retweeted_per_month(spark, sf001, k=3),
+                plans.TOP_RETWEETED_PER_MONTH_SQL.replace("rank <= 10", "rank <= 3"), sf001)
+    assert_same(plans.author_burst_hours(spark, sf001, threshold=5),
+                plans.AUTHOR_BURST_HOURS_SQL.replace("h.posts >= 20", "h.posts >= 5"), sf001)
+    assert_same(plans.term_frequency_by_lang(spark, odd, min_posts=2),
+                plans.TERM_FREQUENCY_BY_LANG_SQL.replace("count(*) >= 5", "count(*) >= 2"), odd)
+    assert_same(search.search_lang(spark, odd, negate=True),
+                "SELECT DISTINCT id FROM raw_posts WHERE NOT coalesce(lang = 'ja', false)", odd)
+    assert_same(search.search_retweet(spark, odd, keep=True),
+                "SELECT DISTINCT id FROM raw_posts WHERE coalesce("
+                "len(list_filter(referenced_tweets, lambda r: r.type = 'retweeted')) > 0, false)", odd)
