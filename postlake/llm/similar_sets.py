@@ -54,13 +54,20 @@ def prefix(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> np.ndarray:
     return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Parities of the shingle counts in ``SKETCH_BITS`` buckets. Two sets
+    differ in at least as many shingles as their sketches in bits."""
+    counts = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row for each document (``doc``, ``n`` shingles, two hashes of the
-    set), and rows with ``token`` and ``n`` for shingles that a task has seen
+    set and its ``sketch``), and rows with ``token`` and ``n`` for shingles that a task has seen
     in several documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "n", "hash", "hash2", "token"]
+        names = ["doc", "n", "hash", "hash2", "sketch", "token"]
         pending, counted = [], [np.empty(0, np.uint64)]
 
         def repeated() -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +77,9 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
         def frequent_rows() -> pa.RecordBatch:
             tokens, counts = repeated()
             none = pa.nulls(len(tokens), pa.int64())
-            return pa.RecordBatch.from_arrays([none, pa.array(counts), none, none, pa.array(tokens.view(np.int64))], names=names)
+            sketches = pa.nulls(len(tokens), pa.list_(pa.int64()))
+            columns = [none, pa.array(counts), none, none, sketches, pa.array(tokens.view(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
             sets = [shingle_set(value) for value in texts_as_bytes(batch.column(1))]
@@ -82,7 +91,8 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 *[pa.array(s, pa.int64()) for s in sums], pa.nulls(len(sets), pa.int64())],
+                 *[pa.array(s, pa.int64()) for s in sums], pa.array(map(sketch, sets), pa.list_(pa.int64())),
+                 pa.nulls(len(sets), pa.int64())],
                 names=names,
             )
             if sum(pending) > 8_000_000:
@@ -90,7 +100,7 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
                 pending, counted = [], [np.empty(0, np.uint64)]
         yield frequent_rows()
 
-    return map_batches(docs.select(key, text), run, "doc long, n long, hash long, hash2 long, token long")
+    return map_batches(docs.select(key, text), run, "doc long, n long, hash long, hash2 long, sketch array<long>, token long")
 
 
 def filter_of(docs: DataFrame) -> np.ndarray:
@@ -158,30 +168,29 @@ def shared_prefixes(docs: DataFrame, key: str, text: str, bits: np.ndarray, fact
     return ordered.mapInArrow(merged, "token long, doc long")
 
 
-def sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parities of the shingle counts in ``SKETCH_BITS`` buckets. Two sets
-    differ in at least as many shingles as their sketches in bits."""
-    counts = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
-
-
 def similar(n_a: Column, n_b: Column, differing: Column) -> Column:
     """Whether two sets of these sizes are similar if they differ in so many
     shingles: with d of a + b, the similarity is (a + b - d) / (a + b + d)."""
     return 100 * (n_a + n_b - differing) >= PERCENT * (n_a + n_b + differing)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
-    small = {k: sets.select(F.col("doc").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"}
+def verified(pairs: DataFrame, sketches: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], folder: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar. Only for pairs whose
+    sketches allow it, the sets themselves are made and compared."""
+    small = {k: sketches.select(F.col("doc").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"}
     differing = F.aggregate(
         F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
-    likely = (
+    likely = saved(
         pairs.join(small["a"], "a").join(small["b"], "b")
         .where(similar(F.col("n_a"), F.col("n_b"), F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b")))))
-        .select("a", "b")
+        .select("a", "b"),
+        f"{folder}/likely",
     )
+    if likely.isEmpty():
+        return likely
+    ends = likely.select(F.col("a").alias("doc")).union(likely.select("b"))
+    sets = saved(sets_of(filter_of(ends)), f"{folder}/sets")
     full = {k: sets.select(F.col("doc").alias(k), F.col("tokens").alias(f"t_{k}")) for k in "ab"}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +205,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     joined = likely.join(full["a"], "a").join(full["b"], "b").select("a", "b", "t_a", "t_b")
-    return map_batches(joined, compare, "a long, b long")
+    return saved(map_batches(joined, compare, "a long, b long"), f"{folder}/links")
 
 
 def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -225,15 +234,13 @@ def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
         shared = saved(shared_prefixes(docs, key, text, filter_of(remaining), factor, frequent), f"{folder}/order-{k}")
         remaining = shared.select("doc")
 
-    def set_rows(doc: int, tokens: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([doc]), pa.array([len(tokens)]), pa.array([sketch(tokens)], pa.list_(pa.int64())), pa.array([tokens.tobytes()], pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["doc", "n", "sketch", "tokens"])
+    def sets_of(bits: np.ndarray) -> DataFrame:
+        def row(doc: int, tokens: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([doc]), pa.array([tokens.tobytes()], pa.binary())], names=["doc", "tokens"])
 
-    sets = saved(
-        selected(docs, key, text, filter_of(remaining), set_rows, "doc long, n long, sketch array<long>, tokens binary"),
-        f"{folder}/sets",
-    )
+        return selected(docs, key, text, bits, row, "doc long, tokens binary")
 
+    sketches = members.where("n > 0").select("doc", "n", "sketch")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
     step = 0
@@ -247,7 +254,7 @@ def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
             .agg(F.count("*").alias("n")).groupBy("root").agg(F.max_by(F.struct("a", "b"), F.struct("n", "a", "b")).alias("best"))
             .select("best.a", "best.b")
         )
-        new = saved(verified(pairs, sets), f"{folder}/links-{step}")
+        new = verified(pairs, sketches, sets_of, f"{folder}/step-{step}")
         if new.isEmpty():
             break
         links = links.union(new)
@@ -255,7 +262,7 @@ def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
         step += 1
     other = placed.select("token", F.col("doc").alias("b"), F.col("root").alias("other"))
     rest = placed.withColumnRenamed("doc", "a").join(other, "token").where("root < other").select("a", "b").distinct()
-    links = links.union(saved(verified(rest, sets), f"{folder}/links-rest"))
+    links = links.union(verified(rest, sketches, sets_of, f"{folder}/rest"))
     roots = connected_components(links, f"{folder}/groups")
 
     first = members.join(copies, same_set, "left").select("doc", F.col("n"), F.coalesce("first", "doc").alias("first"))
