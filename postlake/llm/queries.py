@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import archives, bpe, credentials, packing, privacy, quality, similar_sets, suffixes
+from postlake.llm import archives, bpe, credentials, licences, neighbours, packing, privacy, quality, similar_sets, suffixes
 from postlake.session import job_folder
 
 
@@ -104,3 +104,14 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of similar documents."""
     return similar_sets.group_similar(table(spark, folder, "documents"), job_folder(spark, "similar"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, job_folder(spark, "neighbours"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.scan_licences(table(spark, folder, "documents"))
