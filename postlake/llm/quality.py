@@ -23,8 +23,11 @@ MAX_REPEATED_PERCENT = 20
 BUCKETS = 1 << 14
 #: Most labelled documents that the trusted model is fitted on.
 MAX_TRUSTED = 20_000
+#: Share of the corpus in the trusted model: n-grams that trusted documents
+#: happen to lack count against a document only so much.
+PRIOR = 0.05
 #: Least mean log-likelihood ratio of an n-gram in a kept document.
-MIN_RATIO = -0.1
+MIN_RATIO = -0.2
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -142,23 +145,21 @@ def fit_ratios(
         .where("bucket IS NOT NULL")
         .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("is_trusted").alias("n_trusted"))
     )
-    # One more for each bucket, so that no share is 0.
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").select(
-        "bucket", (F.coalesce("n", F.lit(0)) + 1).alias("n"), (F.coalesce("n_trusted", F.lit(0)) + 1).alias("n_trusted")
+        "bucket", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_trusted", F.lit(0)).alias("n_trusted")
     )
+
+    def ratio(row: Column) -> Column:
+        trusted_share, share = row["n_trusted"] / F.col("total_trusted"), row["n"] / F.col("total")
+        mixed = (1 - PRIOR) * trusted_share + PRIOR * share
+        return F.when((row["n"] > 0) & (F.col("total_trusted") > 0), F.log(mixed / share)).otherwise(0.0)
+
     return filled.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "n", "n_trusted"))).alias("rows"),
-        F.sum("n").alias("total"),
-        F.sum("n_trusted").alias("total_trusted"),
-    ).select(
-        F.when(F.col("total_trusted") == BUCKETS, F.array_repeat(F.lit(0.0), BUCKETS)).otherwise(
-            F.transform(
-                "rows",
-                lambda row: F.log(row["n_trusted"] / F.col("total_trusted")) - F.log(row["n"] / F.col("total")),
-            )
-        ).alias("ratios")
-    )
+        F.nullif(F.sum("n"), F.lit(0)).alias("total"),
+        F.nullif(F.sum("n_trusted"), F.lit(0)).alias("total_trusted"),
+    ).select(F.transform("rows", ratio).alias("ratios"))
 
 
 def apply_quality_rules(

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.batches import map_batches, texts_as_bytes
@@ -36,7 +36,6 @@ FREQUENT_DOCUMENTS = 12
 MAX_FREQUENT = 200_000
 #: Bits of the filter by which a later pass skips documents that dropped out.
 FILTER_BITS = 1 << 26
-SKETCH_BITS = 1024
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -54,11 +53,19 @@ def prefix(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> np.ndarray:
     return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
 
 
-def sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parities of the shingle counts in ``SKETCH_BITS`` buckets. Two sets
-    differ in at least as many shingles as their sketches in bits."""
-    counts = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+def sketch(tokens: np.ndarray) -> bytes:
+    """Numbers of shingles in buckets of their hashes, about four in each. Two
+    sets differ in at least as many shingles as these numbers in total."""
+    bits = max(4, len(tokens).bit_length() - 2)
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that two sets differ in at least, from their sketches."""
+    x, y = (np.frombuffer(s, np.uint8).astype(np.int32) for s in (a, b))
+    size = min(len(x), len(y))
+    return int(np.abs(x.reshape(size, -1).sum(axis=1) - y.reshape(size, -1).sum(axis=1)).sum())
 
 
 def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -77,7 +84,7 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
         def frequent_rows() -> pa.RecordBatch:
             tokens, counts = repeated()
             none = pa.nulls(len(tokens), pa.int64())
-            sketches = pa.nulls(len(tokens), pa.list_(pa.int64()))
+            sketches = pa.nulls(len(tokens), pa.binary())
             columns = [none, pa.array(counts), none, none, sketches, pa.array(tokens.view(np.int64))]
             return pa.RecordBatch.from_arrays(columns, names=names)
 
@@ -91,7 +98,7 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
-                 *[pa.array(s, pa.int64()) for s in sums], pa.array(map(sketch, sets), pa.list_(pa.int64())),
+                 *[pa.array(s, pa.int64()) for s in sums], pa.array(map(sketch, sets), pa.binary()),
                  pa.nulls(len(sets), pa.int64())],
                 names=names,
             )
@@ -100,7 +107,7 @@ def survey(docs: DataFrame, key: str, text: str) -> DataFrame:
                 pending, counted = [], [np.empty(0, np.uint64)]
         yield frequent_rows()
 
-    return map_batches(docs.select(key, text), run, "doc long, n long, hash long, hash2 long, sketch array<long>, token long")
+    return map_batches(docs.select(key, text), run, "doc long, n long, hash long, hash2 long, sketch binary, token long")
 
 
 def filter_of(docs: DataFrame) -> np.ndarray:
@@ -118,8 +125,8 @@ def filter_of(docs: DataFrame) -> np.ndarray:
 
 
 def selected(docs: DataFrame, key: str, text: str, bits: np.ndarray, make: Callable, schema: str) -> DataFrame:
-    """``make(doc, shingles)`` for the documents that a filter lets through;
-    it returns the columns of the document's rows."""
+    """Rows that ``make`` makes of the ids and shingle sets of those documents
+    that a filter lets through."""
     bit = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(FILTER_BITS))
     rows = docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long"), text, F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
@@ -130,10 +137,9 @@ def selected(docs: DataFrame, key: str, text: str, bits: np.ndarray, make: Calla
             bucket, position = batch.column(2).to_numpy(), batch.column(3).to_numpy()
             passed = (bits[bucket, position // 8] >> (position % 8).astype(np.uint8)) & 1
             batch = batch.filter(pa.array(passed.astype(bool)))
-            for doc, value in zip(batch.column(0).to_pylist(), texts_as_bytes(batch.column(1))):
-                tokens = shingle_set(value)
-                if len(tokens):
-                    yield make(doc, tokens)
+            sets = [shingle_set(value) for value in texts_as_bytes(batch.column(1))]
+            if any(map(len, sets)):
+                yield make(batch.column(0).to_numpy(), sets)
 
     return map_batches(rows, run, schema)
 
@@ -142,9 +148,10 @@ def shared_prefixes(docs: DataFrame, key: str, text: str, bits: np.ndarray, fact
     """Documents (``doc``) by each of their first shingles (``token``), where
     several documents have it."""
 
-    def rows(doc: int, tokens: np.ndarray) -> pa.RecordBatch:
-        first = prefix(tokens, factor, frequent).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(first), pa.array(np.full(len(first), doc))], names=["token", "doc"])
+    def rows(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        first = [prefix(tokens, factor, frequent) if len(tokens) else tokens for tokens in sets]
+        columns = np.concatenate(first).view(np.int64), np.repeat(ids, list(map(len, first)))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["token", "doc"])
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep rows whose neighbour has the same token; they are sorted."""
@@ -168,25 +175,22 @@ def shared_prefixes(docs: DataFrame, key: str, text: str, bits: np.ndarray, fact
     return ordered.mapInArrow(merged, "token long, doc long")
 
 
-def similar(n_a: Column, n_b: Column, differing: Column) -> Column:
-    """Whether two sets of these sizes are similar if they differ in so many
-    shingles: with d of a + b, the similarity is (a + b - d) / (a + b + d)."""
-    return 100 * (n_a + n_b - differing) >= PERCENT * (n_a + n_b + differing)
-
-
 def verified(pairs: DataFrame, sketches: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar. Only for pairs whose
     sketches allow it, the sets themselves are made and compared."""
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """With d of a + b shingles in one set only, the similarity is
+        (a + b - d) / (a + b + d)."""
+        for batch in batches:
+            keep = []
+            for n_a, n_b, s_a, s_b in zip(*(batch.column(k).to_pylist() for k in range(2, 6))):
+                least = max(abs(n_a - n_b), least_difference(s_a, s_b))
+                keep.append(100 * (n_a + n_b - least) >= PERCENT * (n_a + n_b + least))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
     small = {k: sketches.select(F.col("doc").alias(k), F.col("n").alias(f"n_{k}"), F.col("sketch").alias(f"s_{k}")) for k in "ab"}
-    differing = F.aggregate(
-        F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
-    )
-    likely = saved(
-        pairs.join(small["a"], "a").join(small["b"], "b")
-        .where(similar(F.col("n_a"), F.col("n_b"), F.greatest(differing, F.abs(F.col("n_a") - F.col("n_b")))))
-        .select("a", "b"),
-        f"{folder}/likely",
-    )
+    joined = pairs.join(small["a"], "a").join(small["b"], "b").select("a", "b", "n_a", "n_b", "s_a", "s_b")
+    likely = saved(map_batches(joined, possible, "a long, b long"), f"{folder}/likely")
     if likely.isEmpty():
         return likely
     ends = likely.select(F.col("a").alias("doc")).union(likely.select("b"))
@@ -235,10 +239,11 @@ def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
         remaining = shared.select("doc")
 
     def sets_of(bits: np.ndarray) -> DataFrame:
-        def row(doc: int, tokens: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([doc]), pa.array([tokens.tobytes()], pa.binary())], names=["doc", "tokens"])
+        def rows(ids: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+            packed = pa.array([tokens.tobytes() for tokens in sets], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(ids), packed], names=["doc", "tokens"])
 
-        return selected(docs, key, text, bits, row, "doc long, tokens binary")
+        return selected(docs, key, text, bits, rows, "doc long, tokens binary")
 
     sketches = members.where("n > 0").select("doc", "n", "sketch")
     links = docs.sparkSession.createDataFrame([], "a long, b long")
