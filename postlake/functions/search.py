@@ -16,6 +16,8 @@ predicate and its negation split the rows between them.
 
 from __future__ import annotations
 
+import re
+
 from dataclasses import dataclass
 
 import regex
@@ -27,6 +29,10 @@ from postlake.functions.text import NON_WORD_CHAR, WORD_CHAR
 _CJK = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}]")
 
 
+# Letters whose upper case is several letters.
+_EXPANDING = "[\u00DF\u0149\u01F0\u0390\u03B0\u0587\u1E96-\u1E9A\uFB00-\uFB06\uFB13-\uFB17]"
+
+
 def is_cjk(term: str) -> bool:
     return bool(_CJK.search(term))
 
@@ -43,13 +49,23 @@ def quote_literal(text: str) -> str:
     return "".join(out)
 
 
+def folded(text: Column) -> Column:
+    """Text with letters whose upper case is several letters spelled out, so
+    that 'ß' meets 'SS'."""
+    return F.when(text.rlike(_EXPANDING), F.lower(F.upper(text))).otherwise(text)
+
+
+def folded_term(term: str) -> str:
+    return term.upper().lower() if re.search(_EXPANDING, term) else term
+
+
 def word_pattern(term: str) -> str:
     """Case-insensitive whole-word pattern for one word term."""
-    return f"(?iu)(?<!{WORD_CHAR}){quote_literal(term)}(?!{WORD_CHAR})"
+    return f"(?iu)(?<!{WORD_CHAR}){quote_literal(folded_term(term))}(?!{WORD_CHAR})"
 
 
 def phrase_pattern(words: list[str]) -> str:
-    body = f"{NON_WORD_CHAR}+".join(quote_literal(w) for w in words)
+    body = f"{NON_WORD_CHAR}+".join(quote_literal(folded_term(w)) for w in words)
     return f"(?iu)(?<!{WORD_CHAR}){body}(?!{WORD_CHAR})"
 
 
@@ -67,21 +83,23 @@ def matches_term(term: str, text="text") -> Column:
         raise ValueError("search term must not be empty")
     if is_cjk(term):
         return _never_null(F.instr(_text(text), term) > 0)
-    return _never_null(_text(text).rlike(word_pattern(term)))
+    return _never_null(folded(_text(text)).rlike(word_pattern(term)))
 
 
 def matches_phrase(phrase: str, text="text") -> Column:
-    """Words of the phrase adjacent and in order."""
+    """Words of the phrase adjacent and in order, with only non-word
+    characters between them and no word character directly around them."""
     words = phrase.split()
     if not words:
         raise ValueError("phrase must hold at least one word")
-    if is_cjk(phrase):
-        return _never_null(F.instr(_text(text), phrase.strip()) > 0)
-    return _never_null(_text(text).rlike(phrase_pattern(words)))
+    return _never_null(folded(_text(text)).rlike(phrase_pattern(words)))
 
 
 def matches_entry(entry: str, text="text") -> Column:
-    """A list entry: a phrase when it has several words, else a term."""
+    """A list entry: a phrase when it has several words, else a term. Entries
+    with Japanese or Chinese characters match as exact substrings."""
+    if is_cjk(entry):
+        return _never_null(F.instr(_text(text), entry.strip()) > 0)
     return matches_phrase(entry, text) if len(entry.split()) > 1 else matches_term(entry.strip(), text)
 
 
@@ -92,9 +110,9 @@ def matches_any(entries, text="text") -> Column:
     plain = [e for e in unique if len(e.split()) == 1 and not is_cjk(e)]
     rest = [e for e in unique if e not in plain]
     if plain:
-        alternation = "|".join(quote_literal(e) for e in plain)
+        alternation = "|".join(quote_literal(folded_term(e)) for e in plain)
         pred = pred | _never_null(
-            _text(text).rlike(f"(?iu)(?<!{WORD_CHAR})(?:{alternation})(?!{WORD_CHAR})"))
+            folded(_text(text)).rlike(f"(?iu)(?<!{WORD_CHAR})(?:{alternation})(?!{WORD_CHAR})"))
     for e in rest:
         pred = pred | matches_entry(e, text)
     return pred

@@ -16,7 +16,7 @@ from postlake.functions.text import normal_form, strip_ws
 from postlake.functions.search import id_as_number
 from postlake.functions.time import post_time
 from postlake.operators.pages import valid_users
-from postlake.operators.posts import any_repost, broadcast_if_small, post_summary
+from postlake.operators.posts import any_repost, post_summary
 
 
 def user_snapshots(users: DataFrame, page_log: DataFrame) -> DataFrame:
@@ -113,13 +113,13 @@ def cohort_coverage(cohort_lists: DataFrame, posts: DataFrame) -> DataFrame:
     """Per author list: entries, invalid entries, distinct valid ids, ids
     with posts and their distinct posts."""
     entries = cohort_lists.select("list_name", strip_ws("userid").alias("uid"))
-    valid = F.coalesce(F.col("uid").rlike("^[0-9]+$"), F.lit(False))
+    valid = F.coalesce(F.col("uid").rlike(r"^[0-9]+\z"), F.lit(False))
     counts = entries.groupBy("list_name").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(~valid, 1)).alias("invalid"),
         F.countDistinct(F.when(valid, F.col("uid"))).alias("listed"),
     )
-    listed = broadcast_if_small(entries.filter(valid).select("list_name", "uid").distinct())
+    listed = entries.filter(valid).select("list_name", "uid").distinct()
     authored = posts.select("author_id", "id").distinct()
     hits = authored.join(listed, authored["author_id"] == listed["uid"])
     covered = hits.groupBy("list_name").agg(

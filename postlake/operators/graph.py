@@ -52,7 +52,7 @@ def reply_parents(posts: DataFrame) -> DataFrame:
         .alias("_m")).select("id", F.col("_m.p").alias("parent"))
 
 
-def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_roots(posts: DataFrame) -> DataFrame:
     """Each archived post's thread root and depth by pointer doubling.
 
     Every post points at its parent when that parent is archived. Each
@@ -70,9 +70,10 @@ def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("_pid").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         (F.col("parent").isNotNull() & F.col("_pid").isNull()).alias("root_missing"),
     )
-    nodes = nodes.withColumn("done", F.col("next") == F.col("id")).checkpoint(eager=True)
+    # A post that replies to itself is a cycle, not a root.
+    nodes = nodes.withColumn("done", F.col("dist") == 0).checkpoint(eager=True)
     resolved = nodes.filter("done").count()
-    for round_no in range(1, max_rounds + 1):
+    while True:
         target = nodes.select(F.col("id").alias("_tid"), F.col("next").alias("_tnext"),
                               F.col("dist").alias("_tdist"), F.col("done").alias("_tdone"))
         joined = nodes.join(target, nodes["next"] == target["_tid"], "left")
@@ -162,5 +163,5 @@ def influence_rank(posts: DataFrame, users: DataFrame, damping: float = 0.85, to
         previous = new
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("handle", "score")
+            return ranks.select("handle", "score")
+    raise RuntimeError(f"scores still change by {delta} after {max_rounds} rounds")

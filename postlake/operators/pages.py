@@ -49,7 +49,7 @@ def latest_in_page(posts: DataFrame) -> DataFrame:
 
 def valid_users(users: DataFrame) -> DataFrame:
     """User rows whose id is one or more ASCII digits."""
-    return users.filter(F.col("id").rlike("^[0-9]+$"))
+    return users.filter(F.col("id").rlike(r"^[0-9]+\z"))
 
 
 # After followers_count, these fields decide between two rows of one user

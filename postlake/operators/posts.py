@@ -1,4 +1,4 @@
-"""One row per post id, and size-checked dimension joins.
+"""One row per post id.
 
 A post id recurs: on re-fetched pages, on later pages with fresher counts,
 and in exact copies of a raw file. Jobs that count posts first reduce the
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from postlake.functions.entities import is_reply, is_repost
 from postlake.functions.time import post_time
 
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
 def newest_copy_order() -> Column:
     """Order of the copies of a post: larger page_id, then larger pos."""
@@ -52,11 +50,3 @@ def any_repost() -> Column:
 def any_reply() -> Column:
     return F.max(is_reply().cast("int")) == 1
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only when its row count is within the
-    bound; otherwise leave the join to the adaptive planner, which shuffles
-    both sides and splits skewed partitions."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

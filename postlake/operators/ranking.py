@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.session import job_folder
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -36,6 +38,10 @@ def group_rank(df: DataFrame, group_cols: list[str], order: list[Column], rank_c
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )
+    # Both uses below must see the same places: write them down once.
+    places = job_folder(df.sparkSession, "ranks")
+    keyed.write.parquet(places)
+    keyed = df.sparkSession.read.schema(keyed.schema).parquet(places)
     # A group's rows are contiguous inside a task, so its block starts at
     # the smallest local index; the block sizes give the group offsets.
     blocks = keyed.groupBy("_task", *group_cols).agg(

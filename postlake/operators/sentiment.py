@@ -18,10 +18,8 @@ Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text"
 * the sum s gains 0.292 per '!' (at most four) in its own direction and is
   normalised as s / sqrt(s^2 + 15).
 
-Every step is a column expression over the token array of one post, so
-scoring is a single projection without a shuffle. The lexicon travels in
-the plan as a literal map when its size is checked to be small; a larger
-word list is joined instead, after exploding tokens.
+Every step is a column expression over the token array of one post. The
+lexicon entries that a post holds are found by a join on its tokens.
 """
 
 from __future__ import annotations
@@ -36,9 +34,6 @@ from postlake.functions.text import SHORT_LINK_PREFIX, WHITE_SPACE, strip_links_
 # ASCII punctuation (Python's string.punctuation) as a regex class.
 ASCII_PUNCT = "[!-/:-@\\[-`{-~]"
 
-# Largest lexicon carried in the plan as a literal map.
-MAX_LITERAL_LEXICON = 50_000
-
 
 @dataclass(frozen=True)
 class Weights:
@@ -61,12 +56,6 @@ def _tokens(text: Column) -> Column:
     return F.filter(F.split(text, f"{WHITE_SPACE}+"), lambda t: t != "")
 
 
-def _literal_map(keys: list[str], values: list, value_type: str) -> Column:
-    if not keys:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
-
-
 def _single_token_entries(lexicon: DataFrame) -> DataFrame:
     """Lexicon entries that can match one token, lower-cased; multi-word
     entries never match and are left out."""
@@ -84,6 +73,10 @@ def _step(v: Column, kind: Column, w: Weights) -> Column:
     )
 
 
+def _without_punctuation(token: Column) -> Column:
+    return F.regexp_replace(token, f"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")
+
+
 def _trimmed_tokens(clean: Column, whole_entries: Column) -> Column:
     """Tokens with outer punctuation trimmed unless the whole token (lower
     case) is in ``whole_entries``. Only entries that themselves carry outer
@@ -92,7 +85,7 @@ def _trimmed_tokens(clean: Column, whole_entries: Column) -> Column:
     return F.transform(
         _tokens(clean),
         lambda t: F.when(F.map_contains_key(whole_entries, F.lower(t)), t).otherwise(
-            F.regexp_replace(t, f"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")),
+            _without_punctuation(t)),
     )
 
 
@@ -148,57 +141,24 @@ def score_posts(rows: DataFrame, lexicon: DataFrame, text_col: str = "text", out
                 key_cols=("page_id", "pos")) -> DataFrame:
     """Add a sentiment column to each row; ``key_cols`` identify a row.
 
-    The lexicon's size is counted first. Up to ``MAX_LITERAL_LEXICON``
-    entries travel in the plan as literal maps and scoring is one
-    projection. Beyond that, only modifiers and punctuated entries (few by
-    nature, checked too) stay literal; word valences are joined to the
-    exploded tokens and gathered back per row."""
-    single = _single_token_entries(lexicon)
-    n = single.count()
-    clean = scoring_text(F.col(text_col), short_prefix)
-    if n <= MAX_LITERAL_LEXICON:
-        entries = single.collect()
-        keys = [r.token for r in entries]
-        kind_map = _literal_map(keys, [r.kind for r in entries], "string")
-        valence_map = _literal_map(keys, [float(r.valence) for r in entries], "double")
-        return _staged_score(
-            rows, text_col, out, clean,
-            lambda c: _trimmed_tokens(c, kind_map),
-            lambda t: F.transform(t, lambda x: F.element_at(kind_map, F.lower(x))),
-            lambda t: F.transform(t, lambda x: F.element_at(valence_map, F.lower(x))),
-            w,
-        )
-    return _score_by_join(rows, single, text_col, out, w, short_prefix, key_cols)
-
-
-def _score_by_join(rows: DataFrame, single: DataFrame, text_col: str, out: str, w: Weights,
-                   short_prefix: str, key_cols) -> DataFrame:
-    punct = f"^{ASCII_PUNCT}|{ASCII_PUNCT}$"
-    small = single.filter((F.col("kind") != "word") | F.col("token").rlike(punct))
-    if small.count() > MAX_LITERAL_LEXICON:
-        raise ValueError("the lexicon holds too many modifier or punctuated entries")
-    entries = small.collect()
-    keys = [r.token for r in entries]
-    kind_map = _literal_map(keys, [r.kind for r in entries], "string")
-    valence_map = _literal_map(keys, [float(r.valence) for r in entries], "double")
-    words = single.filter(F.col("kind") == "word").select(F.col("token").alias("_tok"),
-                                                           F.col("valence").alias("_val"))
-    clean = scoring_text(F.col(text_col), short_prefix)
+    The distinct tokens of each row are joined to the lexicon, and the few
+    entries found are gathered per row as a small map. Scoring looks tokens up
+    there, so its cost does not depend on the lexicon's size."""
     keys = list(key_cols)
-    staged = rows.select(*keys, F.posexplode(_trimmed_tokens(clean, kind_map)).alias("_i", "_t"))
-    hits = staged.join(words, F.lower(F.col("_t")) == F.col("_tok"), "inner")
-    gathered = hits.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_i", "_val"))).alias("_word_vals"))
-    joined = rows.join(gathered, keys, "left").withColumn(
-        "_word_vals", F.coalesce(F.col("_word_vals"), F.create_map().cast("map<int,double>")))
-    word_vals = F.col("_word_vals")
-    scored = _staged_score(
+    clean = scoring_text(F.col(text_col), short_prefix)
+    tokens = F.transform(_tokens(clean), F.lower)
+    forms = F.array_distinct(F.concat(tokens, F.transform(tokens, _without_punctuation)))
+    found = rows.select(*keys, F.explode(forms).alias("token")).join(_single_token_entries(lexicon), "token")
+    entry = F.struct("token", F.struct("kind", F.col("valence").cast("double").alias("valence")))
+    gathered = found.groupBy(*keys).agg(F.map_from_entries(F.collect_set(entry)).alias("_s_entries"))
+    joined = rows.join(gathered, keys, "left")
+    none = F.create_map().cast("map<string,struct<kind:string,valence:double>>")
+    joined = joined.withColumn("_s_entries", F.coalesce("_s_entries", none))
+    entries = F.col("_s_entries")
+    return _staged_score(
         joined, text_col, out, clean,
-        lambda c: _trimmed_tokens(c, kind_map),
-        lambda t: F.transform(t, lambda x, i: F.when(F.map_contains_key(word_vals, i), F.lit("word"))
-                              .otherwise(F.element_at(kind_map, F.lower(x)))),
-        lambda t: F.transform(t, lambda x, i: F.coalesce(F.element_at(word_vals, i),
-                                                         F.element_at(valence_map, F.lower(x)))),
+        lambda c: _trimmed_tokens(c, entries),
+        lambda t: F.transform(t, lambda x: F.try_element_at(entries, F.lower(x))["kind"]),
+        lambda t: F.transform(t, lambda x: F.try_element_at(entries, F.lower(x))["valence"]),
         w,
-    )
-    return scored.drop("_word_vals")
+    ).drop("_s_entries")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators import activity, collections, dimensions, graph, periods, places, terms
 from postlake.plans import sqlparts as q
+from postlake.sources.csv_io import write_csv
 from postlake.session import job_folder
 from postlake.tables import Archive
 
@@ -281,8 +282,7 @@ def export_cleanup_profile(spark: SparkSession, folder: str, first_year: int = 2
     checkpoint root by default)."""
     exports = Archive(spark, folder).flat_exports
     target = output or job_folder(spark, "export-cleanup")
-    periods.repair_periods(exports, first_year, last_year).write.mode("overwrite") \
-        .option("header", True).option("compression", "gzip").csv(target)
+    write_csv(periods.repair_periods(exports, first_year, last_year), target, gzip=True)
     return periods.export_profile(exports, first_year, last_year)
 
 
