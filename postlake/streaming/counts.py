@@ -12,6 +12,8 @@ report reduces the log per key, so it never depends on batch boundaries.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,16 +75,23 @@ def progress_streams(spark: SparkSession, log_source: str, log_schema: StructTyp
     log = page_stream(spark, log_source, log_schema, max_files).select("page_id", "collection_id", "http_status")
     rows = page_stream(spark, posts_source, posts_schema, max_files).select("page_id", "pos", "id")
 
+    def with_rate(query: str, batch: DataFrame, path: str, batch_id: int, read: DataFrame | None = None) -> None:
+        """Write a batch, and how many rows a second that took."""
+        began = time.monotonic()
+        write_batch(batch, path, batch_id)
+        seconds = time.monotonic() - began
+        rows = (batch if read is None else read).count()
+        rate = batch.sparkSession.createDataFrame([(rows, rows / seconds)], "rows bigint, rows_per_second double")
+        write_batch(rate, f"{sink}/rates/query={query}", batch_id)
+
     def pages(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{sink}/pages", batch_id)
+        with_rate("fetch_log", batch, f"{sink}/pages", batch_id)
 
     def posts(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["page_id", "pos"]), f"{sink}/posts", batch_id)
+        with_rate("stored_rows", batch.dropDuplicates(["page_id", "pos"]), f"{sink}/posts", batch_id, batch)
 
-    queries = [run(log.writeStream.queryName("fetch_log").foreachBatch(pages), f"{checkpoint}/pages"),
-               run(rows.writeStream.queryName("stored_rows").foreachBatch(posts), f"{checkpoint}/posts")]
-    write_rates(spark, queries, f"{sink}/rates")
-    return queries
+    return [run(log.writeStream.queryName("fetch_log").foreachBatch(pages), f"{checkpoint}/pages"),
+            run(rows.writeStream.queryName("stored_rows").foreachBatch(posts), f"{checkpoint}/posts")]
 
 
 def progress_report(spark: SparkSession, sink: str) -> DataFrame:
@@ -99,20 +108,3 @@ def progress_report(spark: SparkSession, sink: str) -> DataFrame:
     return out.select("collection_id", "pages", "throttled", F.coalesce("posts", F.lit(0)).alias("posts"),
                       F.coalesce("distinct_posts", F.lit(0)).alias("distinct_posts"))
 
-
-def batch_rates(queries: list[StreamingQuery]) -> list[dict]:
-    """Rows and rows per second of each completed micro-batch, from the
-    queries' progress reports (one small record per batch)."""
-    out = []
-    for q in queries:
-        for p in q.recentProgress:
-            out.append((q.name, int(p["batchId"]), int(p["numInputRows"]),
-                        float(p.get("processedRowsPerSecond") or 0.0)))
-    return out
-
-
-def write_rates(spark: SparkSession, queries: list[StreamingQuery], path: str) -> None:
-    """Append this run's per-batch rates to the rates table."""
-    rows = batch_rates(queries)
-    schema = "query string, batch bigint, rows bigint, rows_per_second double"
-    spark.createDataFrame(rows, schema).write.mode("append").parquet(path)
