@@ -52,7 +52,7 @@ def timed_rows(posts: DataFrame) -> DataFrame:
 
 def post_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Post and author columns of the flat table."""
-    posts, users = by_page(posts, users)
+    posts, users = by_page(posts.select("page_id", "id", "pos", "author_id", "created_at", "text"), users)
     rows = join_authors(timed_rows(posts), users, {
         "username": strip_ws("name"),
         "username_account": strip_ws("username"),
@@ -74,7 +74,7 @@ def post_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
 
 def geo_fields(posts: DataFrame, places: DataFrame) -> DataFrame:
     """Geography columns of the flat table."""
-    posts, places = by_page(posts, places)
+    posts, places = by_page(posts.select("page_id", "id", "pos", "geo"), places)
     rows = join_places(with_place_id(latest_in_page(posts)), places, {
         "placeid": F.col("id"),
         "place": strip_ws("name"),
@@ -115,7 +115,7 @@ def media_urls(posts: DataFrame, media: DataFrame) -> DataFrame:
 
 def url_fields(posts: DataFrame, media: DataFrame) -> DataFrame:
     """Entity links then media links, joined by ';'."""
-    posts, media = by_page(posts, media)
+    posts, media = by_page(posts.select("page_id", "id", "pos", "entities", "attachments"), media)
     rows = latest_in_page(posts).select("page_id", "id", "entities", "attachments")
     joined = rows.join(media_urls(rows, media), ["page_id", "id"], "left")
     all_urls = F.concat(entity_urls("entities"), F.coalesce("_media_urls", F.array().cast("array<string>")))
@@ -126,7 +126,7 @@ def url_fields(posts: DataFrame, media: DataFrame) -> DataFrame:
 def metric_fields(posts: DataFrame, users: DataFrame) -> DataFrame:
     """The post's repost count and its author's follower and list counts
     from the same page."""
-    posts, users = by_page(posts, users)
+    posts, users = by_page(posts.select("page_id", "id", "pos", "author_id", "public_metrics"), users)
     rows = join_authors(latest_in_page(posts), users, {
         "followerscount": F.col("public_metrics.followers_count"),
         "listedcount": F.col("public_metrics.listed_count"),

@@ -94,11 +94,10 @@ def cohort_posts(posts: DataFrame, cohort: DataFrame, start: str, end: str) -> D
     """Geotagged posts by cohort authors in [start, end), one per id.
 
     The cohort is a semi-join: repeated or single ids need no special case.
-    It is broadcast only after its row count is checked; a larger list is
-    shuffled, and the adaptive planner splits the partition of a busy
-    author."""
+    The adaptive planner broadcasts a small list, and splits the partition of
+    a busy author for a large one."""
     geotagged = has_geo()
-    rows = posts.filter(geotagged & in_range(post_time("created_at"), start, end))
+    rows = posts.select("id", "page_id", "pos", "author_id", "created_at", "geo").filter(geotagged & in_range(post_time("created_at"), start, end))
     rows = rows.join(cohort, rows["author_id"] == cohort["userid"], "left_semi")
     best = first_by(rows, ["id"], ["page_id", "pos"])
     return best.select("id", "author_id", post_time("created_at").alias("created_ts"),
@@ -120,7 +119,8 @@ def order_cohort(cohort: DataFrame, after_id: str | None = None) -> DataFrame:
 
 def country_posts(posts: DataFrame, places: DataFrame, code: str, start: str, end: str) -> DataFrame:
     """Posts tagged with a place of the given country in [start, end)."""
-    rows = with_place_id(posts.filter(in_range(post_time("created_at"), start, end)))
+    rows = posts.select("id", "page_id", "pos", "author_id", "created_at", "geo")
+    rows = with_place_id(rows.filter(in_range(post_time("created_at"), start, end)))
     rows = rows.filter(F.col("place_id").isNotNull())
     rows = join_places(rows, places, {"_code": F.col("country_code"), "place_name": strip_ws("name")})
     rows = rows.filter(F.coalesce(F.col("_code") == F.lit(code), F.lit(False)))
@@ -129,21 +129,22 @@ def country_posts(posts: DataFrame, places: DataFrame, code: str, start: str, en
                        "place_name", F.col("_code").alias("country_code"))
 
 
-def slot_table(spark, start: str, end: str, every_minutes: int = 1000, width_minutes: int = 1,
-               skip: int = 0) -> DataFrame:
-    """The slots of a systematic sample as a table: index, start and end as
-    ISO strings ending in 'Z'. Slot k starts at start + k * every; slots
-    from ``skip`` on whose start lies before ``end`` are listed. Built with
-    ``sequence`` from one row; its size is the number of slots."""
-    s = F.lit(start).cast("timestamp")
-    e = F.lit(end).cast("timestamp")
-    step = F.expr(f"make_dt_interval(0, 0, {int(every_minutes)}, 0)")
-    starts = spark.range(1).select(F.posexplode(F.sequence(s, e, step)).alias("slot", "slot_ts"))
-    starts = starts.filter((F.col("slot") >= skip) & (F.col("slot_ts") < e))
-    fmt = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-    end_ts = F.col("slot_ts") + F.expr(f"make_dt_interval(0, 0, {int(width_minutes)}, 0)")
-    return starts.select(F.col("slot").cast("int").alias("slot"), F.date_format("slot_ts", fmt).alias("start_time"),
-                         F.date_format(end_ts, fmt).alias("end_time"))
+def slot_table(searches: DataFrame, every_minutes: int = 1000, width_minutes: int = 1, skip: int = 0) -> DataFrame:
+    """The slots of a systematic sample of each search's period: slot k starts
+    at start_time + k * every and exists when that lies before end_time.
+    Times are ISO strings ending in 'Z'; slots before ``skip`` are left out."""
+    start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("start_time", "end_time"))
+    every, width = every_minutes * 60_000_000, width_minutes * 60_000_000
+    count = F.ceil((end - start) / every)
+    slots = searches.select("collection_id", start.alias("_start"), F.explode(
+        F.when(count > skip, F.sequence(F.lit(skip).cast("long"), count - 1))).alias("slot"))
+    at = F.col("_start") + F.col("slot") * every
+
+    def text(micros: Column) -> Column:
+        return F.date_format(F.timestamp_micros(micros), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+    return slots.select("collection_id", F.col("slot").cast("int").alias("slot"), text(at).alias("slot_start"),
+                        text(at + width).alias("slot_end"))
 
 
 def time_slots(start: str, end: str, every_minutes: int = 1000, width_minutes: int = 1, skip: int = 0):

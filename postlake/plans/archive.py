@@ -29,14 +29,12 @@ def page_batches(page_log: DataFrame, batches: int = ARRIVAL_BATCHES) -> list[Da
 
 
 def upsert(spark: SparkSession, name: str, batches: list[DataFrame],
-           merge: Callable[[DataFrame | None, DataFrame], DataFrame], replay_last: bool = True) -> DataFrame:
+           merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
     """Merge the batches one by one into a state table, writing each new
-    version to its own folder and reading it back. With ``replay_last``
-    the last batch is merged a second time, which must change nothing."""
+    version to its own folder and reading it back."""
     root = job_folder(spark, name)
     state = None
-    steps = list(batches) + ([batches[-1]] if replay_last and batches else [])
-    for i, batch in enumerate(steps):
+    for i, batch in enumerate(batches):
         merged = merge(state, batch)
         path = f"{root}/v{i:04d}"
         merged.write.mode("overwrite").parquet(path)

@@ -303,3 +303,18 @@ def search_has_geo(spark: SparkSession, folder: str, negate: bool = False) -> Da
 SEARCH_HAS_GEO_SQL = (
     "SELECT DISTINCT id FROM raw_posts WHERE geo.place_id IS NOT NULL OR geo.coordinates IS NOT NULL"
 )
+
+
+def time_slot_table(spark: SparkSession, folder: str, every: int = 1000, width: int = 1, skip: int = 0) -> DataFrame:
+    """The slots to request for a systematic time sample of each saved search."""
+    return selection.slot_table(Archive(spark, folder).search_collections, every, width, skip)
+
+
+TIME_SLOT_TABLE_SQL = """
+WITH k AS (
+  SELECT *, unnest(range(0, greatest(0, date_diff('minute', start_time, end_time) // 1000 + 2))) AS k FROM search_collections
+), s AS (SELECT *, start_time + to_minutes(k * 1000) AS slot_at FROM k)
+SELECT collection_id, CAST(k AS INTEGER) AS slot, strftime(slot_at, '%Y-%m-%dT%H:%M:%SZ') AS slot_start,
+  strftime(slot_at + INTERVAL 1 MINUTE, '%Y-%m-%dT%H:%M:%SZ') AS slot_end
+FROM s WHERE slot_at < end_time
+"""

@@ -48,10 +48,17 @@ def run(query_builder, checkpoint: str, available_now: bool = True) -> Streaming
     return q
 
 
+def of_pages(side: DataFrame, posts: DataFrame) -> DataFrame:
+    """Side rows of the posts' pages only, so that a batch costs as much as its
+    own pages, however large the archive."""
+    return side.join(posts.select("page_id").distinct(), "page_id", "left_semi")
+
+
 def denormalize_batch(posts: DataFrame, users: DataFrame, places: DataFrame) -> DataFrame:
     """A batch's posts joined to their own pages' author and to the place
     named by geo.place_id as given."""
     rows = latest_in_page(posts).withColumn("place_id", F.col("geo.place_id"))
+    users, places = of_pages(users, posts), of_pages(places, posts)
     rows = join_authors(rows, users, {"username": F.col("username")})
     rows = join_places(rows, places, {"country_code": F.col("country_code")})
     return rows.select("page_id", "id", "pos", "author_id", post_time("created_at").alias("created_ts"),
@@ -81,6 +88,7 @@ def write_layers(batch: DataFrame, batch_id: int, side: dict[str, DataFrame], si
     """Raw, wide and flat layers of one batch, each replaced on replay."""
     batch = batch.persist()
     write_batch(batch, f"{sink}/raw", batch_id)
+    side = {name: of_pages(df, batch) if "page_id" in df.columns else df for name, df in side.items()}
     wide = fl.denormalize(batch, side["users"], side["places"], side["media"], side["polls"],
                           side["included"], side["page_log"])
     write_batch(wide, f"{sink}/wide", batch_id)

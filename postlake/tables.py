@@ -23,6 +23,7 @@ ARCHIVE_TABLES = (
     "count_pages",
     "cohort_lists",
     "flat_exports",
+    "flat_exports_late",
     "valence_lexicon",
 )
 

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = (
     "search_collections", "page_log", "raw_posts", "raw_users", "raw_places", "raw_media",
-    "raw_polls", "raw_included", "count_pages", "cohort_lists", "flat_exports", "valence_lexicon",
+    "raw_polls", "raw_included", "count_pages", "cohort_lists", "flat_exports", "flat_exports_late", "valence_lexicon",
 )
 
 

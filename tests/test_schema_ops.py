@@ -45,11 +45,12 @@ def test_nest_side_rows_in_listing_order(spark):
 
 
 def test_slot_table(spark):
-    slots = slot_table(spark, "2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z", 1000, 1)
+    year = spark.sql("SELECT 'a' AS collection_id, timestamp'2020-01-01' AS start_time, timestamp'2021-01-01' AS end_time "
+                     "UNION ALL SELECT 'b', timestamp'2021-01-01', timestamp'2021-01-01' UNION ALL SELECT 'c', null, null")
+    slots = slot_table(year)
     assert slots.count() == 528
-    first = slots.orderBy("slot").first()
-    assert (first.slot, first.start_time, first.end_time) == (0, "2020-01-01T00:00:00Z", "2020-01-01T00:01:00Z")
-    assert slot_table(spark, "2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z", 1000, 1, skip=19).count() == 509
+    assert slots.where("slot = 1").first()[:] == ("a", 1, "2020-01-01T16:40:00Z", "2020-01-01T16:41:00Z")
+    assert slot_table(year, skip=19).agg({"slot": "min"}).first()[0] == 19
 
 
 def test_geo_and_author_leaves(spark):
