@@ -201,7 +201,8 @@ def apply_quality_rules(
         docs.withColumn("_ratios", ratios)
         .select(
             *without,
-            let(words_of(content), measured).alias("_measured"),
+            # A generated row is computed once, also where a filter on the verdict follows.
+            F.explode(F.array(let(words_of(content), measured))).alias("_measured"),
             F.length(F.translate(content, WHITE_SPACE, "")).cast("long").alias("word_chars"),
             (F.length(content) - F.length(F.translate(content, SYMBOLS, ""))).cast("long").alias("n_symbols"),
             repeated_lines(content).cast("long").alias("n_dup_lines"),
