@@ -10,7 +10,6 @@ chance that all functions miss it is 0.4 ** 12, one in 60,000.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -52,44 +51,51 @@ NOTICES = {
 
 
 class Notices:
-    """Notices by their number of shingles, with their smallest hashes."""
+    """Notices with their shingles, and for each band the one with the smallest hash."""
 
     def __init__(self, notices: Mapping[str, str]):
-        self.by_size: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = defaultdict(list)
+        self.notices: list[tuple[str, np.ndarray, np.ndarray]] = []
+        #: Whether a notice has a smallest shingle with these first 16 bits.
+        self.first_bits = np.zeros(1 << 16, bool)
         for name, text in notices.items():
             shingles = np.unique(shingle_hashes(text.encode()))
             if len(shingles):
-                smallest = (shingles[None, :] * FACTORS[:, None]).min(axis=1)
-                self.by_size[len(shingles)].append((name, shingles, smallest))
+                smallest = shingles[(shingles[None, :] * FACTORS[:, None]).argmin(axis=1)]
+                self.notices.append((name, shingles, smallest))
+                self.first_bits[smallest >> np.uint64(48)] = True
 
     def find(self, text: bytes) -> Iterator[tuple[str, int, int, float]]:
-        """Name, first word, number of words and share of each notice found."""
+        """Name, first word, number of words and share of each notice found.
+
+        A window agrees with a notice in a band where it holds the notice's
+        smallest shingle and none smaller, so only windows around such
+        shingles need their minimum."""
         hashes = shingle_hashes(text)
-        for size, notices in self.by_size.items():
-            width = min(size, len(hashes))
-            if not width:
-                continue
-            starts: dict[int, set[int]] = defaultdict(set)
-            for band, factor in enumerate(FACTORS):
-                smallest = sliding_minimum(hashes * factor, width) if width > 1 else hashes * factor
-                for k, (_, _, own) in enumerate(notices):
-                    starts[k].update(np.flatnonzero(smallest == own[band]).tolist())
-            for k, found in starts.items():
-                name, shingles, _ = notices[k]
-                end, best = -1, None
-                for start in sorted(found):
-                    share = len(np.intersect1d(hashes[start : start + width], shingles)) / len(shingles)
-                    if 100 * share < MIN_PERCENT:
-                        continue
-                    if start > end:  # of overlapping windows, the first with the largest share
-                        if best:
-                            yield best
-                        best = None
-                    if best is None or share > best[3]:
-                        best = name, start, width + SHINGLE_WORDS - 1, share
-                    end = start + width - 1
-                if best:
-                    yield best
+        places = np.flatnonzero(self.first_bits[hashes >> np.uint64(48)])
+        if not len(places):
+            return
+        for name, shingles, smallest in self.notices:
+            width = min(len(shingles), len(hashes))
+            starts: set[int] = set()
+            for factor, own in zip(FACTORS, smallest):
+                for place in places[hashes[places] == own].tolist():
+                    low = max(0, place - width + 1)
+                    minimum = sliding_minimum(hashes[low : place + width] * factor, width)
+                    starts.update((low + np.flatnonzero(minimum == own * factor)).tolist())
+            end, best = -1, None
+            for start in sorted(starts):
+                share = len(np.intersect1d(hashes[start : start + width], shingles)) / len(shingles)
+                if 100 * share < MIN_PERCENT:
+                    continue
+                if start > end:  # of overlapping windows, the first with the largest share
+                    if best:
+                        yield best
+                    best = None
+                if best is None or share > best[3]:
+                    best = name, start, width + SHINGLE_WORDS - 1, share
+                end = start + width - 1
+            if best:
+                yield best
 
 
 def scan_licences(
