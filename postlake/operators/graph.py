@@ -63,40 +63,34 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     null root and depth."""
     parents = reply_parents(posts)
     known = parents.select(F.col("id").alias("_pid"))
-    step = parents.join(known, parents["parent"] == known["_pid"], "left")
-    nodes = step.select(
+    # Only replies look for their parent: other posts have no key to join on.
+    replies = parents.filter(F.col("parent").isNotNull()).join(known, F.col("parent") == F.col("_pid"), "left")
+    found = F.col("_pid").isNotNull()
+    nodes = replies.select(
         "id",
-        F.when(F.col("_pid").isNotNull(), F.col("parent")).otherwise(F.col("id")).alias("next"),
-        F.when(F.col("_pid").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        (F.col("parent").isNotNull() & F.col("_pid").isNull()).alias("root_missing"),
-    )
+        F.when(found, F.col("parent")).otherwise(F.col("id")).alias("next"),
+        F.when(found, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
+        (~found).alias("root_missing"),
+    ).union(parents.filter(F.col("parent").isNull()).select("id", "id", F.lit(0), F.lit(False)))
     # A post that replies to itself is a cycle, not a root.
     nodes = nodes.withColumn("done", F.col("dist") == 0).checkpoint(eager=True)
     resolved = nodes.filter("done").count()
     while True:
-        target = nodes.select(F.col("id").alias("_tid"), F.col("next").alias("_tnext"),
-                              F.col("dist").alias("_tdist"), F.col("done").alias("_tdone"))
-        joined = nodes.join(target, nodes["next"] == target["_tid"], "left")
-        moved = ~F.col("done")
-        nodes = joined.select(
-            "id",
-            F.when(moved, F.col("_tnext")).otherwise(F.col("next")).alias("next"),
-            F.when(moved, F.col("dist") + F.col("_tdist")).otherwise(F.col("dist")).alias("dist"),
-            "root_missing",
-            F.when(moved, F.col("_tdone")).otherwise(F.col("done")).alias("done"),
-        )
-        nodes = nodes.checkpoint(eager=True)
+        target = nodes.select(F.col("id").alias("_tid"), F.col("next").alias("_tnext"), F.col("dist").alias("_tdist"),
+                              F.col("root_missing").alias("_tmissing"), F.col("done").alias("_tdone"))
+        moved = nodes.filter(~F.col("done")).join(target, F.col("next") == F.col("_tid")).select(
+            "id", F.col("_tnext").alias("next"), (F.col("dist") + F.col("_tdist")).alias("dist"),
+            F.col("_tmissing").alias("root_missing"), F.col("_tdone").alias("done"))
+        nodes = nodes.filter("done").unionByName(moved).checkpoint(eager=True)
         now = nodes.filter("done").count()
         if now == resolved:
             break
         resolved = now
-    roots = nodes.select(F.col("id").alias("_rid"), F.col("root_missing").alias("_rmiss"))
-    out = nodes.join(roots, nodes["next"] == roots["_rid"], "left")
-    return out.select(
+    return nodes.select(
         "id",
         F.when(F.col("done"), F.col("next")).alias("root_id"),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("_rmiss")).alias("root_missing"),
+        F.when(F.col("done"), F.col("root_missing")).alias("root_missing"),
     )
 
 
