@@ -80,9 +80,9 @@ def partitioned_archive(spark: SparkSession, folder: str, output: str | None = N
 def write_by_month(merged: DataFrame, path: str) -> None:
     """Partition by UTC year and month of created_ts; posts without a time
     go to the null partition. Rows are clustered by partition first, so
-    each task writes few partitions."""
+    each task writes few partitions, and a large month is split by its size."""
     out = merged.withColumn("year", F.year("created_ts")).withColumn("month", F.month("created_ts"))
-    out.repartition("year", "month", F.pmod(F.xxhash64("id"), F.lit(16))) \
+    out.hint("rebalance", F.col("year"), F.col("month")) \
         .write.mode("overwrite").partitionBy("year", "month").parquet(path)
 
 

@@ -57,3 +57,29 @@ def test_raw_sections_align_by_name(spark, tmp_path):
     got = sorted((r.page_id, r.id, r.username, r.location, r.public_metrics.followers_count
                   if r.public_metrics else None) for r in back.collect())
     assert got == [(1, "10", "amy", "Austin, TX", 5), (1, "11", "bob", None, 7), (2, "12", "cy", None, None)]
+
+
+def test_raw_sections_round_trip(spark, sf0001, tmp_path):
+    """Media and polls of a few pages come back from compressed files."""
+    for name in ("raw_media", "raw_polls"):
+        section = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        section = section.join(section.select("page_id").distinct().orderBy("page_id").limit(3), "page_id")
+        path = str(tmp_path / name)
+        raw_parts.write_section(section, path, "gzip")
+        back = raw_parts.read_section(spark, path, section.drop("page_id").schema).select(*section.columns)
+        assert back.count() == section.count()
+        assert back.exceptAll(section).isEmpty()
+
+
+def test_pages_keep_nested_text_fields(spark, tmp_path):
+    # A made-up page with the fields that keep their JSON text.
+    page = {"page_id": 1, "data": [{"id": "1", "withheld": {"country_codes": ["DE"]}, "context_annotations": [{"domain": {"id": "3"}}]}],
+            "includes": {"users": [{"id": "2", "entities": {"url": {}}}], "places": [{"id": "3", "contained_within": ["9"]}],
+                         "media": [{"media_key": "m", "public_metrics": {"view_count": 5}}]}}
+    (tmp_path / "p.json").write_text(json.dumps(page) + "\n")
+    parts = pages.split_and_quarantine(spark, str(tmp_path / "p.json"), str(tmp_path / "rejects"))
+    post = parts["posts"].first()
+    assert json.loads(post.withheld) == {"country_codes": ["DE"]} and json.loads(post.context_annotations) == [{"domain": {"id": "3"}}]
+    assert json.loads(parts["users"].first().entities) == {"url": {}}
+    assert json.loads(parts["places"].first().contained_within) == ["9"]
+    assert json.loads(parts["media"].first().public_metrics) == {"view_count": 5}
