@@ -54,7 +54,6 @@ def score(candidates: DataFrame, nodes: DataFrame, blocks: int, keep: int) -> Da
     own = nodes.select(
         F.pmod("node", F.lit(blocks)).cast("int").alias("own_block"), F.col("node").alias("id"), F.col("vec").alias("value")
     )
-    kind = pa.list_(pa.struct([("score", pa.float32()), ("id", pa.int64()), ("new", pa.int32())]))
 
     def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
         known = block.column("id").to_numpy()
@@ -62,15 +61,19 @@ def score(candidates: DataFrame, nodes: DataFrame, blocks: int, keep: int) -> Da
         known = known[order]
         vectors = np.frombuffer(b"".join(block.column("value").to_pylist()), np.float32).reshape(len(known) or 1, -1)
         vectors = vectors[order] if len(known) else vectors
-        found = []
+        ids, products, sizes = [np.empty(0, np.int64)], [np.empty(0, np.float32)], [0]
         for vec, part in zip(asked.column("vec").to_pylist(), asked.column("part").combine_chunks()):
             part = part.values.to_numpy()
             scores = vectors[np.searchsorted(known, part)] @ np.frombuffer(vec, np.float32)
             if len(part) > keep:
                 best = np.argpartition(-scores, keep - 1)[:keep]
                 part, scores = part[best], scores[best]
-            found.append([{"score": s, "id": i, "new": 1} for s, i in zip(scores.tolist(), part.tolist())])
-        return pa.table({"node": asked.column("node"), "found": pa.array(found, kind)})
+            ids.append(part)
+            products.append(scores)
+            sizes.append(len(part))
+        columns = np.concatenate(products), np.concatenate(ids), np.ones(sum(sizes), np.int32)
+        found = pa.StructArray.from_arrays(list(map(pa.array, columns)), names=["score", "id", "new"])
+        return pa.table({"node": asked.column("node"), "found": pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), found)})
 
     scored = parts.groupBy("block").cogroup(own.groupBy("own_block")).applyInArrow(compare, f"node long, found {NEAR}")
     return scored.groupBy("node").agg(top(F.flatten(F.collect_list("found")), keep).alias("found"))
