@@ -19,8 +19,22 @@ from postlake.llm.quality import let
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-DATE = r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d([./])\d\d\1\d{4}(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+DATE = (
+    r"(?<![\d-])\d{4}-\d\d?-\d\d?(?![\d-])|(?<![\d/])\d{4}/\d\d?/\d\d?(?![\d/])"
+    r"|(?<![\d./-])\d\d?([./-])\d\d?\1\d{4}(?![\d-])"
+)
+#: What may stand between two digits of a phone number. A date after a number is not a part of it.
+GAP = r"(?! \d{4}[/-]\d\d?[/-]\d| \d\d?[./-]\d\d?[./-]\d{4}(?!\d))\)?[ ./-]?\(?"
+PHONE = "|".join((
+    # With a country code, 8 to 15 digits in any groups; after +1, always ten.
+    rf"\+1(?:{GAP}\d){{10}}(?!\d)",
+    rf"(?:\+|(?<![\w.,+-])00(?=[1-9]\d{{0,2}}[ .(/-]))[1-9](?:{GAP}\d){{7,14}}(?!\d)",
+    r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
+    # With an area code after a 0, 9 to 12 digits, but not groups of four as on a card.
+    rf"(?<![\w.,+-])(?=\(?0\d{{1,4}}[ )/-])(?!\d{{4}}[ -]\d{{4}}[ -]\d{{4}}[ -]\d)\(?0[1-9](?:{GAP}\d){{7,10}}(?!\d)",
+))
+#: Digits of a phone number that stay: a country code that a sign sets off, and the 0 of an area code.
+DIALLED = r"^(?:\+|00)\d{1,3}(?=[ .(/-])|^\(?0(?!\d\d(?:\) ?|[.-])\d{3}[.-]\d{4}$)"
 SECURITY = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 #: All kinds, in order of preference where two start at the same place.
@@ -143,20 +157,53 @@ def pseudonym(key: str, found: Column) -> Column:
         return F.when(F.forall(parts, lambda part: part < 256), changed).otherwise(value)
 
     def date(value: Column) -> Column:
-        def in_format(pattern: str) -> Column:
-            day = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
-            changed = F.when(F.lit(False), value)
+        """Day before month, or month before day where only that is a date. A
+        date of the second kind becomes another one of it, with a day after the
+        12th, so it never meets one of the first kind."""
+        year_first = value.rlike(r"^\d{4}")
+
+        def day_of(year: Column, month: Column, day: Column) -> Column:
+            iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+            return F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date")
+
+        def read(parts: Column) -> Column:
+            a, b, c = (F.get(parts, k) for k in range(3))
+            usual = F.when(year_first, day_of(a, b, c)).otherwise(day_of(c, b, a))
+            return F.struct(usual.alias("usual"), F.when(~year_first, day_of(c, a, b)).alias("other"))
+
+        def moved(day: Column, late: bool) -> Column:
+            changed = F.when(F.lit(False), day)
             for first, days, high, low in DATE_SPANS:
                 start = F.to_date(F.lit(first))
-                since = F.datediff(day, start)
-                moved = F.date_add(start, permute_number(key, first, since.cast("long"), high, low).cast("int"))
-                changed = changed.when((since >= 0) & (since < days), F.date_format(moved, pattern))
-            return changed.otherwise(value)
-
-        return (
-            F.when(value.contains("."), in_format("dd.MM.yyyy"))
-            .when(value.contains("/"), in_format("dd/MM/yyyy"))
-            .otherwise(in_format("yyyy-MM-dd"))
+                since = F.datediff(day, start).cast("long")
+                new = permute_number(key, first, since, high, low)
+                if late:
+                    new = F.aggregate(
+                        F.sequence(F.lit(1), F.lit(64)), new,
+                        lambda n, _: F.when(
+                            F.dayofmonth(F.date_add(start, n.cast("int"))) > 12, n
+                        ).otherwise(permute_number(key, first, n, high, low)),
+                    )
+                changed = changed.when((since >= 0) & (since < days), F.date_add(start, new.cast("int")))
+            return changed
+
+        def written(new: Column, month_first: bool) -> Column:
+            sign = F.regexp_extract(value, "[./-]", 0)
+            year = F.date_format(new, "yyyy")
+            day, month = (
+                F.when(F.length(value) == 10, F.date_format(new, 2 * part)).otherwise(F.date_format(new, part)) for part in "dM"
+            )
+            if month_first:
+                return F.concat(month, sign, day, sign, year)
+            return F.when(year_first, F.concat(year, sign, month, sign, day)).otherwise(F.concat(day, sign, month, sign, year))
+
+        return let(
+            read(F.split(value, "[./-]")),
+            lambda days: F.coalesce(
+                F.when(days["usual"].isNotNull(), let(moved(days["usual"], False), lambda new: written(new, False)))
+                .otherwise(let(moved(days["other"], True), lambda new: written(new, True))),
+                value,
+            ),
         )
 
     def card(value: Column) -> Column:
@@ -176,9 +223,8 @@ def pseudonym(key: str, found: Column) -> Column:
         return refill(value, permute_characters(key, kind, signs_removed(value)))
 
     def phone(value: Column) -> Column:
-        """The country code, where a sign sets it off, stays."""
         return let(
-            F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0),
+            F.regexp_extract(value, DIALLED, 0),
             lambda code: F.concat(code, digits("phone", F.substring(value, F.length(code) + 1, F.length(value)))),
         )
 
