@@ -34,9 +34,10 @@ from postlake.llm.shingles import POWERS, TABLE, mix
 LENGTH = 400
 OPENING = 100
 SUFFIXES_PER_RUN = 200_000
-#: Documents whose suffixes set the bounds of the ranges. Bounds decide about
-#: balance only.
+#: About so many documents, drawn from all that are long enough, and openings in
+#: them set the bounds of the ranges. Bounds decide about balance only.
 SAMPLED_DOCUMENTS = 1000
+SAMPLED_OPENINGS = 20_000
 #: Bits of the filter for repeated openings; what it lets through is compared.
 FILTER_BITS = 1 << 26
 
@@ -144,16 +145,33 @@ def merged(runs: list[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[bytes, int
             node //= 2
 
 
+def range_bounds(docs: DataFrame, length: int, ranges: int) -> list[bytes]:
+    """Openings that divide the anchored suffixes of all documents evenly."""
+    long = docs.where(F.octet_length("text") >= length).select("text")
+    count, size = long.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    if not count:
+        return []
+    drawn = min(1.0, SAMPLED_DOCUMENTS / count)
+    # An anchor stands for half a window of openings.
+    kept = min(1.0, SAMPLED_OPENINGS / (drawn * size / ((length - OPENING) / 2 + 1)))
+
+    def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value in texts_as_bytes(batch.column(0)):
+                places, hashes, _, _ = anchors(value, length)
+                places = places[(mix(hashes) >> np.uint64(32)) <= kept * 2**32]
+                found += [value[place : place + OPENING] for place in places.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["opening"])
+
+    sample = long.sample(drawn, seed=1) if drawn < 1 else long
+    found = sorted({bytes(row[0]) for row in map_batches(sample, openings, "opening binary").collect()})
+    return found[:: max(1, len(found) // ranges)][1:]
+
+
 def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
     """Hashes (``hash``) of anchored suffixes' openings that occur twice or more."""
-    spark = docs.sparkSession
-    sample = sorted(
-        value[place : place + OPENING]
-        for value in ((row[0] or "").encode() for row in docs.select("text").limit(SAMPLED_DOCUMENTS).toLocalIterator())
-        for place in anchors(value, length)[0]
-    )
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sample[:: max(1, len(sample) // ranges)][1:]
+    bounds = range_bounds(docs, length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run_rows(found: list[bytes]) -> pa.RecordBatch:
