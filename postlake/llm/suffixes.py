@@ -12,13 +12,15 @@ about one in 150 of all:
    written, and never compares those bytes again. An opening that shares all
    its bytes with the one before is repeated.
 2. Around anchors with a repeated opening, the strings themselves are compared,
-   each with those that have the same anchor.
+   each with those that have the same anchor. Where an anchor is so common that
+   one task could not hold its surroundings, their strings are counted by hash.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ SUFFIXES_PER_RUN = 200_000
 #: them set the bounds of the ranges. Bounds decide about balance only.
 SAMPLED_DOCUMENTS = 1000
 SAMPLED_OPENINGS = 20_000
+#: Places from which on an anchor is common. At 2.4 KB each, their hashes fit in
+#: the memory of a task.
+COMMON_PLACES = 10_000
 #: Bits of the filter for repeated openings; what it lets through is compared.
 FILTER_BITS = 1 << 26
 
@@ -170,24 +175,27 @@ def range_bounds(docs: DataFrame, length: int, ranges: int) -> list[bytes]:
 
 
 def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
-    """Hashes (``hash``) of anchored suffixes' openings that occur twice or more."""
+    """Hashes (``hash``) of anchored suffixes' openings that occur twice or more,
+    and in how many places at most (``n``, up to twice too many)."""
     bounds = range_bounds(docs, length, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def run_rows(found: list[bytes]) -> pa.RecordBatch:
             found.sort()
-            parts: dict[int, tuple[list[bytes], bytearray]] = {}
+            parts: dict[int, tuple[list[bytes], list[int]]] = {}
             before = None
             for suffix in found:
                 if suffix == before:
-                    again[-1] = 1
+                    again[-1] += 1
                     continue
                 before = suffix
-                strings, again = parts.setdefault(bisect_right(bounds, suffix), ([], bytearray()))
+                strings, again = parts.setdefault(bisect_right(bounds, suffix), ([], []))
                 strings.append(suffix)
                 again.append(0)
             coded = [front_coded(strings) for strings, _ in parts.values()]
-            columns = [list(parts), [c[0] for c in coded], [c[1] for c in coded], [bytes(again) for _, again in parts.values()]]
+            # Of the number of further copies, its length in bits.
+            lengths = [bytes(map(int.bit_length, again)) for _, again in parts.values()]
+            columns = [list(parts), [c[0] for c in coded], [c[1] for c in coded], lengths]
             types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["range", "shared", "rest", "again"])
 
@@ -202,20 +210,22 @@ def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         columns = [table.column(name).to_pylist() for name in ("shared", "rest", "again")]
-        repeated, before = set(), None
+        repeated, before = Counter(), None
         for shared, rest, again in zip(*columns):
-            if 1 in again:
-                repeated.update(s for (s, _), twice in zip(decoded(shared, rest), again) if twice)
+            if any(again):
+                for (suffix, _), bits in zip(decoded(shared, rest), again):
+                    if bits:
+                        repeated[suffix] += 1 << bits
         for suffix, known in merged([decoded(shared, rest) for shared, rest, _ in zip(*columns)]):
             if known == OPENING and before is not None:
-                repeated.add(suffix)
+                repeated[suffix] += 2
             before = suffix
         data = np.frombuffer(b"".join(repeated), np.uint8)
         hashes = string_hashes(data, OPENING)[::OPENING] if len(data) else np.empty(0, np.uint64)
-        return pa.table({"hash": hashes.view(np.int64)})
+        return pa.table({"hash": hashes.view(np.int64), "n": pa.array(list(repeated.values()), pa.int64())})
 
     runs = map_batches(docs.select("text"), sorted_runs, "range int, shared binary, rest binary, again binary")
-    return runs.groupBy("range").applyInArrow(merge, "hash long")
+    return runs.groupBy("range").applyInArrow(merge, "hash long, n long")
 
 
 def bitmap(hashes: DataFrame) -> np.ndarray:
@@ -231,11 +241,52 @@ def bitmap(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def repeated_spans(docs: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
+def in_bitmap(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    low = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return ((bits[low // 32768, low % 32768 // 8] >> (low % 8).astype(np.uint8)) & 1).astype(bool)
+
+
+def common_spans(around: DataFrame, length: int, folder: str) -> DataFrame:
+    """Parts of texts that repeated strings cover, from the surroundings of
+    common anchors. Strings are counted by hash over all tasks."""
+    around = saved(around, f"{folder}/common")
+
+    def strings(wanted: Callable[[np.ndarray], np.ndarray] | None) -> DataFrame:
+        """Hashes of all strings, or of the wanted ones with their places."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in (batch.slice(k, 100) for k in range(0, len(batch), 100)):
+                    hashes = [string_hashes(np.frombuffer(v.as_buffer(), np.uint8), length) for v in part.column(2)]
+                    sizes, every = list(map(len, hashes)), np.concatenate(hashes)
+                    columns = [every.view(np.int64)]
+                    if wanted is not None:
+                        keep = wanted(every)
+                        first = np.repeat(part.column(1).to_numpy(), sizes)
+                        places = first + np.concatenate([np.arange(size) for size in sizes])
+                        columns = [c[keep] for c in (*columns, np.repeat(part.column(0).to_numpy(), sizes), first, places)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["hash", "row", "first", "place"][: len(columns)])
+
+        schema = "hash long" if wanted is None else "hash long, row long, first long, place long"
+        return map_batches(around.where("bytes IS NOT NULL").select("row", "start", "bytes"), run, schema)
+
+    twice = saved(strings(None).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), f"{folder}/twice")
+    bits = bitmap(twice)
+    # All strings around one place contain the anchor, so together they cover one part.
+    spans = (
+        strings(lambda hashes: in_bitmap(bits, hashes)).join(twice, "hash").groupBy("row", "first")
+        .agg(F.min("place").alias("start"), (F.max("place") + length).alias("end")).select("row", "start", "end")
+    )
+    return spans.union(around.where("bytes IS NULL").select("row", "start", "end"))
+
+
+def repeated_spans(docs: DataFrame, openings: DataFrame, length: int, folder: str) -> DataFrame:
     """Parts (``row``, ``start``, ``end``) of texts that repeated strings cover."""
     names = ["row", "start", "end", "anchor", "bytes"]
+    bits = bitmap(openings)
+    common = openings.where(F.col("n") >= COMMON_PLACES).select("hash").toPandas()["hash"].to_numpy(np.int64).view(np.uint64)
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch], of_common: bool) -> Iterator[pa.RecordBatch]:
         """The bytes of all strings around each anchor with a repeated opening.
 
         A task sends equal surroundings twice at most. That shows all others
@@ -247,8 +298,7 @@ def repeated_spans(docs: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
             columns: list[list] = [[], [], [], [], []]
             for row, value in zip(batch.column(0).to_pylist(), texts_as_bytes(batch.column(1))):
                 _, hashes, first, last = anchors(value, length)
-                low = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                passed = (bits[low // 32768, low % 32768 // 8] >> (low % 8).astype(np.uint8)) & 1
+                passed = in_bitmap(bits, hashes) & (np.isin(hashes, common) == of_common)
                 for k in np.flatnonzero(passed).tolist():
                     start, end = int(first[k]), int(last[k]) + length
                     around = value[start:end]
@@ -285,8 +335,12 @@ def repeated_spans(docs: DataFrame, bits: np.ndarray, length: int) -> DataFrame:
         if spans:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*spans)], names=["row", "start", "end"])
 
-    around = map_batches(docs.select("row", "text"), surroundings, "row long, start long, end long, anchor long, bytes binary")
-    return around.repartition("anchor").mapInArrow(compared, "row long, start long, end long")
+    def around(of_common: bool) -> DataFrame:
+        schema = "row long, start long, end long, anchor long, bytes binary"
+        return map_batches(docs.select("row", "text"), lambda batches: surroundings(batches, of_common), schema)
+
+    spans = around(False).repartition("anchor").mapInArrow(compared, "row long, start long, end long")
+    return spans.union(common_spans(around(True), length, folder)) if len(common) else spans
 
 
 def remove_repeats(docs: DataFrame, folder: str, text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -304,7 +358,7 @@ def remove_repeats(docs: DataFrame, folder: str, text: str = "text", length: int
     bounded_batches(docs.sparkSession)
     rows = docs.select(F.xxhash64(*own).alias("row"), F.coalesce(text, F.lit("")).alias("text"), F.struct(*own).alias("own"))
     openings = saved(repeated_openings(rows, length), f"{folder}/openings")
-    spans = saved(repeated_spans(rows, bitmap(openings), length), f"{folder}/spans")
+    spans = saved(repeated_spans(rows, openings, length, folder), f"{folder}/spans")
     by_row = spans.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     kept = T.StructType([*[docs.schema[name] for name in own], T.StructField("kept", T.BinaryType())]
