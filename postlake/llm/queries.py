@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import archives, bpe, credentials, licences, neighbours, packing, privacy, quality, similar_sets, suffixes
+from postlake.llm import archives, bpe, credentials, licences, mixing, neighbours, packing, privacy, quality, similar_sets, suffixes, whitening
+from postlake.operators.ranking import group_rank
 from postlake.session import job_folder
 
+#: Weights of sources in code-point order, repeated for as many as there are.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -115,3 +119,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, with
+    sources weighted in turn."""
+    docs = table(spark, folder, "documents")
+    ranked = group_rank(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.pmod(F.col("rank") - 1, F.lit(len(SOURCE_WEIGHTS))))
+    return mixing.mix_sources(docs, ranked.select("source", weight.alias("weight")), job_folder(spark, "mix"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
