@@ -47,9 +47,13 @@ def latest_in_page(posts: DataFrame) -> DataFrame:
     return posts.join(newest, ["page_id", "id", "pos"], "left_semi").select(*posts.columns).distinct()
 
 
+#: One or more ASCII digits.
+USER_ID = r"^[0-9]+\z"
+
+
 def valid_users(users: DataFrame) -> DataFrame:
     """User rows whose id is one or more ASCII digits."""
-    return users.filter(F.col("id").rlike(r"^[0-9]+\z"))
+    return users.filter(F.col("id").rlike(USER_ID))
 
 
 # After followers_count, these fields decide between two rows of one user
@@ -67,13 +71,17 @@ def page_users(users: DataFrame) -> DataFrame:
     )
 
 
+# These fields, then its geo as JSON, decide between two rows of one place.
+PLACE_TIE_BREAK = ("name", "country_code", "place_type", "full_name", "country")
+
+
 def page_places(places: DataFrame) -> DataFrame:
     """One place row per (page_id, id), chosen deterministically when a
     page lists a place twice."""
     return first_by(
         places,
         ["page_id", "id"],
-        ["name", "country_code", "place_type", "full_name", "country", F.to_json(F.col("geo"))],
+        [*PLACE_TIE_BREAK, F.to_json(F.col("geo"))],
     )
 
 
