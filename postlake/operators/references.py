@@ -87,7 +87,8 @@ ANNOTATIONS = "array<struct<domain: struct<name: string>, entity: struct<name: s
 def annotation_topics(posts: DataFrame) -> DataFrame:
     """Distinct posts per month and annotated topic (domain and entity).
     Annotations that are not a JSON list of topics are skipped."""
-    text = F.when(F.ltrim("context_annotations").startswith("["), F.col("context_annotations"))
+    # The parser would take a single object for a list of one.
+    text = F.when(F.ltrim("context_annotations", F.lit(" \t\r\n")).startswith("["), F.col("context_annotations"))
     topics = posts.select("id", F.explode(F.from_json(text, ANNOTATIONS)).alias("t")).select(
         "id", F.col("t.domain.name").alias("domain"), F.col("t.entity.name").alias("entity"))
     topics = topics.where("domain IS NOT NULL AND entity IS NOT NULL").distinct()

@@ -59,17 +59,16 @@ def select_ids(posts: DataFrame, predicate: Column) -> DataFrame:
 
 
 def author_matches(posts: DataFrame, users: DataFrame, ids=(), handles=()) -> DataFrame:
-    """Posts by listed author ids, or whose page's author row has a listed
-    handle (ignoring case)."""
+    """Posts by listed author ids, or with a listed handle (ignoring case) in
+    any of their author's rows on the same page."""
     ids = sorted({i for i in ids if i is not None})
     handles = sorted({h.lower() for h in handles if h is not None})
     rows = posts.select("page_id", "id", "author_id")
+    found = rows.filter(F.col("author_id").isin(ids))
     if handles:
-        rows = join_authors(rows, users, {"_handle": F.lower(F.col("username"))})
-        pred = F.col("author_id").isin(ids) | F.coalesce(F.col("_handle").isin(handles), F.lit(False))
-    else:
-        pred = F.col("author_id").isin(ids)
-    return rows.filter(F.coalesce(pred, F.lit(False))).select("id", "author_id").dropDuplicates(["id"])
+        named = users.filter(F.lower("username").isin(handles)).select("page_id", F.col("id").alias("author_id"))
+        found = found.union(rows.join(named, ["page_id", "author_id"], "left_semi").select(*rows.columns))
+    return found.select("id", "author_id").dropDuplicates(["id"])
 
 
 def newest(posts: DataFrame, n: int = 500) -> DataFrame:

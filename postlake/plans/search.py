@@ -169,11 +169,11 @@ def search_author(spark: SparkSession, folder: str, ids=DEFAULT_AUTHOR_IDS,
     return selection.author_matches(a.raw_posts, a.raw_users, ids, handles)
 
 
-SEARCH_AUTHOR_SQL = f"""
+SEARCH_AUTHOR_SQL = """
 SELECT p.id, any_value(p.author_id) AS author_id
-FROM raw_posts p LEFT JOIN {q.page_users()} u ON u.page_id = p.page_id AND u.id = p.author_id
-WHERE p.author_id IN ('1100000000000000000', '400000609')
-   OR coalesce(lower(u.username) IN ('newsrelaybot', 'quakewatch_jp'), false)
+FROM raw_posts p
+WHERE p.author_id IN ('1100000000000000000', '400000609') OR (p.page_id, p.author_id) IN (
+  SELECT (page_id, id) FROM raw_users WHERE lower(username) IN ('newsrelaybot', 'quakewatch_jp'))
 GROUP BY p.id
 """
 

@@ -14,6 +14,7 @@ CASES = [
     (history.refetch_windows, history.REFETCH_WINDOWS_SQL),
     (search.time_slot_table, search.TIME_SLOT_TABLE_SQL),
     (exports.union_archives, exports.UNION_ARCHIVES_SQL),
+    (exports.cleaned_raw_layer, exports.CLEANED_RAW_LAYER_SQL),
 ]
 
 

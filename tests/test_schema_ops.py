@@ -25,7 +25,10 @@ def test_sanitize_and_union(spark):
     # Made-up cells: delimiters are replaced only when they are the whole cell.
     df = spark.createDataFrame([(",", "a,b\n", "\t", " x　")], "a string, b string, c string, d string")
     got = schema.sanitize_cells(df).first()
-    assert tuple(got) == (";", "a,b", " ", "x")
+    assert tuple(got) == (";", "a,b", "", "x")
+    feeds = spark.createDataFrame([("\n", "\n\n", " \ta\nb\r c\r")], "a string, b string, c string")
+    assert tuple(schema.sanitize_cells(feeds).first()) == ("", "", "a b\r c")
+    assert tuple(schema.sanitize_cells(feeds, mark_line_feed=True).first()) == (";", "", "a b\r c")
     u = schema.union_archives(df.select("a"), df.select("b"), df.select("a"))
     assert u.columns == ["a", "b"] and u.count() == 3
 
