@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import location, sharing
+from postlake.operators import location, sharing, topics
 from postlake.plans import sqlparts as q
 from postlake.tables import Archive
 
@@ -49,3 +49,10 @@ FROM p LEFT JOIN b ON c[2] BETWEEN b[2] AND b[4]
   AND CASE WHEN b[1] > b[3] THEN c[1] >= b[1] OR c[1] <= b[3] ELSE c[1] BETWEEN b[1] AND b[3] END
 GROUP BY p.id
 """
+
+
+def topic_labels(spark: SparkSession, folder: str, settings: topics.Settings = topics.Settings()) -> DataFrame:
+    """Learn topics from the texts of all posts, and label each post with its
+    likeliest one, as the flat table's topic column wants it."""
+    words = topics.post_words(Archive(spark, folder).raw_posts).checkpoint(eager=True)
+    return topics.label_posts(words, topics.learn_topics(words, settings))
