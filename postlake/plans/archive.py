@@ -2,24 +2,28 @@
 copy, the user dimension, and approximate dashboard aggregates.
 
 The merged tables are maintained by upsert: pages arrive in batches and
-each batch is merged into a state table written below the checkpoint
-root. Every merge writes a new version folder and reads it back, which
-cuts the plan's lineage, so a lost executor recomputes one merge at most.
+each batch is merged into a table below the checkpoint root. The table lies in
+buckets, and a merge rewrites only those that its batch touches. Every merge
+writes files and reads them back, which cuts the plan's lineage, so a lost
+executor recomputes one merge at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.time import month_label, post_time
-from postlake.operators import dimensions, periods
+from postlake.operators import audience, changes, dimensions, periods
 from postlake.session import job_folder
+from postlake.sources.buckets import BucketedTable, id_bucket
 from postlake.tables import Archive
 
 ARRIVAL_BATCHES = 3
+#: Account ids don't grow with time as post ids do, so profiles are dealt evenly.
+PROFILE_BUCKETS = 16
 
 
 def page_batches(page_log: DataFrame, batches: int = ARRIVAL_BATCHES) -> list[DataFrame]:
@@ -29,17 +33,13 @@ def page_batches(page_log: DataFrame, batches: int = ARRIVAL_BATCHES) -> list[Da
 
 
 def upsert(spark: SparkSession, name: str, batches: list[DataFrame],
-           merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
-    """Merge the batches one by one into a state table, writing each new
-    version to its own folder and reading it back."""
-    root = job_folder(spark, name)
-    state = None
-    for i, batch in enumerate(batches):
-        merged = merge(state, batch)
-        path = f"{root}/v{i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(merged.schema).parquet(path)
-    return state
+           merge: Callable[[DataFrame | None, DataFrame], DataFrame], bucket: Column | None = None) -> DataFrame:
+    """Merge the batches one by one into a table in buckets (by post id unless
+    given), and return its rows."""
+    table = BucketedTable(spark, job_folder(spark, name), batches[0].schema, id_bucket() if bucket is None else bucket)
+    for batch in batches:
+        table.merge(batch, merge)
+    return table.read()
 
 
 def merged_archive(spark: SparkSession, folder: str, batches: int = ARRIVAL_BATCHES) -> DataFrame:
@@ -117,7 +117,8 @@ def upsert_user_dimension(spark: SparkSession, folder: str, batches: int = ARRIV
     a = Archive(spark, folder)
     parts = [dimensions.user_snapshot_rows(a.raw_users, b) for b in page_batches(a.page_log, batches)]
     parts = [p.filter(F.col("fetched_at").isNotNull()) for p in parts]
-    state = upsert(spark, "user-dimension", parts, dimensions.merge_user_snapshots)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(PROFILE_BUCKETS)).cast("string")
+    state = upsert(spark, "user-dimension", parts, dimensions.merge_user_snapshots, bucket)
     return dimensions.user_dimension(state)
 
 
@@ -136,6 +137,55 @@ FROM c JOIN g USING (id)
 """
 
 
+def archive_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply each day's fetched pages to the stored archive, oldest first, and
+    list the posts that they added or altered, so that tables made from the
+    archive update only those."""
+    a = Archive(spark, folder)
+    root = job_folder(spark, "archive-changes")
+    copies = changes.daily_copies(a.raw_posts, a.page_log)
+    copies.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{root}/fetched")
+    fetched = spark.read.schema(copies.schema).parquet(f"{root}/fetched").select(*copies.columns)
+    table = BucketedTable(spark, f"{root}/posts", copies.schema, id_bucket())
+    found = spark.createDataFrame([], "day date, id string, change string, fields array<string>")
+    found.write.parquet(f"{root}/changes")
+    for day in [row[0] for row in fetched.select("day").distinct().orderBy("day").collect()]:
+        today = fetched.where(F.col("day") == F.lit(day))
+        changes.changed_posts(table.stored_beside(today), today).write.mode("append").parquet(f"{root}/changes")
+        table.merge(today, changes.latest_copies)
+    return spark.read.schema(found.schema).parquet(f"{root}/changes")
+
+
+def _changes_sql(columns: str) -> str:
+    names = sorted(columns.split())
+    packed = ", ".join(f"{c} := {c}" for c in names)
+    differing = ", ".join(f"CASE WHEN now.{c} IS DISTINCT FROM before.{c} THEN '{c}' END" for c in names)
+    return f"""
+WITH r AS (SELECT p.*, l.fetched_at, CAST(l.fetched_at AS DATE) AS day FROM raw_posts p JOIN page_log l USING (page_id)),
+k AS (SELECT day, id, struct_pack({packed}) AS now FROM r
+      QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1),
+b AS (SELECT *, lag(now) OVER (PARTITION BY id ORDER BY day) AS before, row_number() OVER (PARTITION BY id ORDER BY day) AS n FROM k),
+c AS (SELECT day, id, CASE WHEN n = 1 THEN 'new' ELSE 'changed' END AS change,
+        CASE WHEN n = 1 THEN [] ELSE list_filter([{differing}], lambda x: x IS NOT NULL) END AS fields FROM b)
+SELECT * FROM c WHERE change = 'new' OR len(fields) > 0
+"""
+
+
+ARCHIVE_CHANGES_SQL = _changes_sql(
+    "id author_id conversation_id created_at text lang source reply_settings possibly_sensitive in_reply_to_user_id geo attachments "
+    "entities public_metrics referenced_tweets withheld context_annotations")
+
+
+def rolling_active_authors(spark: SparkSession, folder: str, days: int = 28, batches: int = ARRIVAL_BATCHES) -> DataFrame:
+    """Estimated number of distinct authors active in the last ``days`` days, per
+    collection and day. Pages arrive in batches, and each only updates the stored
+    summaries of the days that it has posts of."""
+    a = Archive(spark, folder)
+    parts = [audience.daily_authors(a.raw_posts, b) for b in page_batches(a.page_log, batches)]
+    summaries = upsert(spark, "daily-authors", parts, audience.merged_summaries, F.date_format("day", "yyyy-MM"))
+    return audience.rolling_authors(summaries, days)
+
+
 # Approximate aggregates ------------------------------------------------------
 
 def approx_distinct_authors_monthly(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators import dimensions
 from postlake.plans import archive
+from postlake.sources.buckets import BucketedTable, id_bucket
 from tests.oracle import assert_same, duck
 
 
@@ -11,7 +12,8 @@ from tests.oracle import assert_same, duck
     (archive.merged_archive, archive.MERGED_ARCHIVE_SQL),
     (archive.partitioned_archive, archive.PARTITIONED_ARCHIVE_SQL),
     (archive.upsert_user_dimension, archive.UPSERT_USER_DIMENSION_SQL),
-], ids=["merged_archive", "partitioned_archive", "upsert_user_dimension"])
+    (archive.archive_changes, archive.ARCHIVE_CHANGES_SQL),
+], ids=["merged_archive", "partitioned_archive", "upsert_user_dimension", "archive_changes"])
 def test_matches_reference_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert_same(job(spark, folder), sql, folder)
@@ -98,3 +100,52 @@ def test_approx_quantiles(spark, sf001):
             at_or_below = sum(1 for x in vals if x <= v)
             assert below - 0.01 * n <= q * n <= at_or_below + 0.01 * n
     assert duckdb is not None
+
+
+def test_a_small_batch_leaves_most_files_alone(spark, sf001, tmp_path):
+    posts, log = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("raw_posts", "page_log"))
+    copies = dimensions.post_copies(posts, log)
+    page = copies.where(F.col("page_id") == log.where("result_count > 50").agg(F.max("page_id")).first()[0])
+    table = BucketedTable(spark, str(tmp_path / "posts"), copies.schema, id_bucket())
+    assert table.read().count() == 0
+    table.merge(copies, dimensions.merge_post_copies)
+    before, rows, old = table.files(), sorted(map(tuple, table.read().collect())), table.read()
+    table.merge(page, dimensions.merge_post_copies)
+    after = table.files()
+    rewritten = [b for b in after if after[b] != before[b]]
+    assert len(before) > 10 and 0 < len(rewritten) <= len(before) / 4
+    # A merged batch that comes again changes nothing, and old readers go on.
+    assert sorted(map(tuple, table.read().collect())) == rows == sorted(map(tuple, old.collect()))
+    again = BucketedTable(spark, str(tmp_path / "posts"), copies.schema, id_bucket())
+    assert again.files() == after
+    again.merge(page.limit(0), dimensions.merge_post_copies)
+    assert again.files() == after
+
+
+def test_a_day_applied_again_adds_no_changes(spark, tmp_path):
+    """Made-up posts fetched on three days; the second day comes twice."""
+    from postlake.operators import changes
+
+    schema = "day date, id string, post struct<text: string, tags: array<string>, n: int>"
+    days = {d: spark.sql(f"SELECT date'2021-01-0{d}' AS day, id, named_struct('text', t, 'tags', tags, 'n', n) AS post FROM VALUES {rows} AS v(id, t, tags, n)")
+            for d, rows in {1: "('1', 'a', array('x'), 1), ('2', 'b', null, 1)", 2: "('1', 'a', array('y'), null), ('3', 'c', array(), 1)",
+                            3: "('1', 'a', array('y'), null), ('2', 'b', null, 2)"}.items()}
+    table = BucketedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, id_bucket())
+    found = []
+    for d in (1, 2, 2, 3):
+        rows = changes.changed_posts(table.stored_beside(days[d]), days[d]).collect()
+        found.append(sorted((r.id, r.change, r.fields) for r in rows))
+        table.merge(days[d], changes.latest_copies)
+    assert found == [[("1", "new", []), ("2", "new", [])], [("1", "changed", ["n", "tags"]), ("3", "new", [])], [], [("2", "changed", ["n"])]]
+
+
+def test_rolling_authors_within_five_percent(spark, sf001, odd):
+    for folder in (sf001, odd):
+        want = {(c, d): n for c, d, n in duck(folder).sql("""
+          WITH r AS (SELECT DISTINCT collection_id, author_id, CAST(timezone('UTC', try_cast(created_at AS TIMESTAMPTZ)) AS DATE) AS day
+                     FROM raw_posts JOIN page_log USING (page_id) WHERE length(created_at) > 10 AND try_cast(created_at AS TIMESTAMPTZ) IS NOT NULL),
+          d AS (SELECT DISTINCT collection_id, day FROM r)
+          SELECT d.collection_id, d.day, count(DISTINCT author_id) FROM d JOIN r ON r.collection_id = d.collection_id
+            AND r.day BETWEEN d.day - INTERVAL 27 DAY AND d.day GROUP BY ALL""").fetchall()}
+        got = {(r.collection_id, r.day): r.authors for r in archive.rolling_active_authors(spark, folder).collect()}
+        assert set(got) == set(want) and all(abs(got[k] - n) <= 0.05 * n for k, n in want.items())
