@@ -36,32 +36,42 @@ class BucketedTable:
         self.spark, self.path, self.schema, self.bucket = spark, path, schema, bucket
         spark.createDataFrame([], FILES).write.mode("ignore").parquet(f"{path}/files")
 
-    def files(self) -> dict[str, str]:
-        """The folder that holds each bucket's current rows."""
-        listed = self.spark.read.schema(FILES).parquet(f"{self.path}/files")
-        latest = listed.groupBy("bucket").agg(F.max_by("folder", "step").alias("folder"))
-        return {row["bucket"]: row["folder"] for row in latest.collect()}
-
-    def read(self, buckets: list[str] | None = None) -> DataFrame:
-        """The current rows, of some buckets or all."""
-        found = self.files()
-        paths = [f"{self.path}/{folder}/{BUCKET}={b}" for b, folder in sorted(found.items()) if buckets is None or b in buckets]
+    def _listed(self) -> tuple[int, dict[str, str]]:
+        """The last step and the folder that holds each bucket's current rows."""
+        lines = self.spark.read.schema(FILES).parquet(f"{self.path}/files").groupBy("bucket").agg(F.max(F.struct("step", "folder")).alias("last")).collect()
+        return max((line["last"]["step"] for line in lines), default=0), {line["bucket"]: line["last"]["folder"] for line in lines}
+
+    def _rows(self, folders: dict[str, str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/{BUCKET}={bucket}" for bucket, folder in sorted(folders.items())]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def _touched(self, batch: DataFrame) -> list[str]:
+        return [row[0] for row in batch.select(self.bucket).distinct().collect()]
+
+    def files(self) -> dict[str, str]:
+        """The folder of each bucket."""
+        return self._listed()[1]
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        return self._rows(self.files())
+
     def stored_beside(self, batch: DataFrame) -> DataFrame:
         """The current rows of all buckets that a batch touches."""
-        return self.read([row[0] for row in batch.select(self.bucket).distinct().collect()])
+        touched = self._touched(batch)
+        return self._rows({bucket: folder for bucket, folder in self.files().items() if bucket in touched})
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows of the buckets that ``batch`` touches by
         ``combine(stored, batch)``, which must leave no bucket empty. One merge
         of a table runs at a time."""
         batch = batch.persist()
-        merged = combine(self.stored_beside(batch), batch).select(*self.schema.names)
-        folder = f"rows-{uuid.uuid4().hex[:12]}"
-        merged.withColumn(BUCKET, self.bucket).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
-        step = self.spark.read.schema(FILES).parquet(f"{self.path}/files").agg(F.coalesce(F.max("step"), F.lit(0)) + 1).first()[0]
-        touched = batch.select(self.bucket.alias("bucket")).distinct()
-        touched.select(F.lit(step).cast("long").alias("step"), "bucket", F.lit(folder).alias("folder")).coalesce(1) \
-            .write.mode("append").parquet(f"{self.path}/files")
+        (step, folders), touched = self._listed(), self._touched(batch)
+        if touched:
+            stored = self._rows({bucket: folder for bucket, folder in folders.items() if bucket in touched})
+            merged = combine(stored, batch).select(*self.schema.names).withColumn(BUCKET, self.bucket)
+            folder = f"rows-{uuid.uuid4().hex[:12]}"
+            merged.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+            lines = self.spark.createDataFrame([(step + 1, bucket, folder) for bucket in touched], FILES)
+            lines.coalesce(1).write.mode("append").parquet(f"{self.path}/files")
         batch.unpersist()
