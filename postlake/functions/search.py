@@ -17,8 +17,9 @@ predicate and its negation split the rows between them.
 from __future__ import annotations
 
 import re
-
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import regex
 from pyspark.sql import Column
@@ -59,14 +60,21 @@ def folded_term(term: str) -> str:
     return term.upper().lower() if re.search(_EXPANDING, term) else term
 
 
+def _body(words: list[str]) -> str:
+    return f"{NON_WORD_CHAR}+".join(quote_literal(folded_term(w)) for w in words)
+
+
+def _whole_words(body: str) -> str:
+    return f"(?iu)(?<!{WORD_CHAR})(?:{body})(?!{WORD_CHAR})"
+
+
 def word_pattern(term: str) -> str:
     """Case-insensitive whole-word pattern for one word term."""
-    return f"(?iu)(?<!{WORD_CHAR}){quote_literal(folded_term(term))}(?!{WORD_CHAR})"
+    return _whole_words(quote_literal(folded_term(term)))
 
 
 def phrase_pattern(words: list[str]) -> str:
-    body = f"{NON_WORD_CHAR}+".join(quote_literal(folded_term(w)) for w in words)
-    return f"(?iu)(?<!{WORD_CHAR}){body}(?!{WORD_CHAR})"
+    return _whole_words(_body(words))
 
 
 def _text(c) -> Column:
@@ -106,16 +114,11 @@ def matches_entry(entry: str, text="text") -> Column:
 def matches_any(entries, text="text") -> Column:
     """True when at least one entry matches; False for an empty list."""
     unique = sorted({e.strip() for e in entries if e and e.strip()})
-    pred = F.lit(False)
-    plain = [e for e in unique if len(e.split()) == 1 and not is_cjk(e)]
-    rest = [e for e in unique if e not in plain]
-    if plain:
-        alternation = "|".join(quote_literal(folded_term(e)) for e in plain)
-        pred = pred | _never_null(
-            folded(_text(text)).rlike(f"(?iu)(?<!{WORD_CHAR})(?:{alternation})(?!{WORD_CHAR})"))
-    for e in rest:
-        pred = pred | matches_entry(e, text)
-    return pred
+    # One pattern for all, so that each text is folded and read once.
+    bodies = [_body(e.split()) for e in unique if not is_cjk(e)]
+    found = [folded(_text(text)).rlike(_whole_words("|".join(bodies)))] if bodies else []
+    found += [F.instr(_text(text), e) > 0 for e in unique if is_cjk(e)]
+    return reduce(or_, map(_never_null, found), F.lit(False))
 
 
 def term_list(include, exclude=(), text="text") -> Column:

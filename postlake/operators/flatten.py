@@ -201,6 +201,8 @@ def flatten(posts: DataFrame, users: DataFrame, places: DataFrame, media: DataFr
     with a valid post time, plus page_id for lineage."""
     posts, users, places, media = by_page(posts, users, places, media)
     rows = with_place_id(timed_rows(usable_posts(posts, page_log)))
+    # Scoring reads its input twice, so it gets the texts alone.
+    scores = score_posts(rows.select("page_id", "pos", "text"), lexicon, "text", "sentiment").drop("text")
     rows = join_authors(rows, users, {
         "username": clean_field("name"),
         "username_account": clean_field("username"),
@@ -222,7 +224,7 @@ def flatten(posts: DataFrame, users: DataFrame, places: DataFrame, media: DataFr
     })
     rows = rows.join(media_urls(rows, media), ["page_id", "id"], "left")
     if with_sentiment:
-        rows = score_posts(rows, lexicon, "text", "sentiment")
+        rows = rows.join(scores, ["page_id", "pos"], "left")
     else:
         rows = rows.withColumn("sentiment", F.lit(None).cast("double"))
     b = F.col("_bbox")
