@@ -8,9 +8,13 @@ In all orders, frequent shingles come last, so a passage that many documents
 share brings few of them together.
 
 Pairs are compared group by group: first each document with one partner only,
-until that brings no more links. Then all pairs that share a shingle and are
-not connected yet are compared, so no link is lost, while large groups of
-copies, long connected by then, never turn into pairs.
+until that brings no more links. Then pairs that share a shingle and are not
+connected yet are compared, so no link is lost, while large groups of copies,
+long connected by then, never turn into pairs. Where many documents that are not
+similar enough share a template, its shingles would still bring all of them
+together. For such groups the sizes of both documents are known to a few
+hundredths, and with them how much they must share: so little may differ that
+the template alone no longer makes a pair.
 """
 
 from __future__ import annotations
@@ -34,6 +38,10 @@ ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: them, the most frequent, are put last. This decides about speed only.
 FREQUENT_DOCUMENTS = 12
 MAX_FREQUENT = 200_000
+#: Groups that make more pairs than this for each of their documents are split by size.
+FEW_PAIRS = 8
+#: Least sizes of the bands that documents are split into.
+BANDS = np.unique(np.ceil(1.02 ** np.arange(1600)).astype(np.int64))
 #: Bits of the filter by which a later pass skips documents that dropped out.
 FILTER_BITS = 1 << 26
 
@@ -42,15 +50,20 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(shingle_hashes(text))
 
 
-def prefix(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> np.ndarray:
-    """The first shingles of a set under one order, as many as similar sets
-    can't all miss."""
-    size = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
+def order_of(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> np.ndarray:
+    """Places of shingles in one order, frequent ones last."""
     rank = (tokens * np.uint64(factor)) >> np.uint64(1)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
         rank |= (frequent[at] == tokens).astype(np.uint64) << np.uint64(63)
-    return tokens[np.argpartition(rank, size - 1)[:size]] if size < len(tokens) else tokens
+    return rank
+
+
+def prefix(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> np.ndarray:
+    """The first shingles of a set under one order, as many as similar sets
+    can't all miss."""
+    size = len(tokens) - -(-PERCENT * len(tokens) // 100) + 1
+    return tokens[np.argpartition(order_of(tokens, factor, frequent), size - 1)[:size]] if size < len(tokens) else tokens
 
 
 def sketch(tokens: np.ndarray) -> bytes:
@@ -175,6 +188,44 @@ def shared_prefixes(docs: DataFrame, key: str, text: str, bits: np.ndarray, fact
     return ordered.mapInArrow(merged, "token long, doc long")
 
 
+def first_by_band(tokens: np.ndarray, factor: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each band of sizes that a similar set can have: the set's first
+    shingles under one order, as many as the two can't all miss. Returns the own
+    band, the other one and the shingle."""
+    size = len(tokens)
+    own, last = (int(np.searchsorted(BANDS, n, "right")) - 1 for n in (size, 100 * size // PERCENT))
+    first = int(np.searchsorted(BANDS, -(-PERCENT * size // 100), "right")) - 1
+    others = np.arange(first, last + 1)
+    # Similar sets of a and b shingles have 75 / 175 of a + b in common at least.
+    common = -(-PERCENT * (size + np.maximum(BANDS[others], -(-PERCENT * size // 100))) // (100 + PERCENT))
+    lengths = np.maximum(size - common + 1, 0)
+    ordered = tokens[np.argsort(order_of(tokens, factor, frequent))]
+    found = np.concatenate([ordered[:n] for n in lengths])
+    return np.full(len(found), own), np.repeat(others, lengths), found
+
+
+def banded_pairs(docs: DataFrame, key: str, text: str, bits: np.ndarray, frequent: np.ndarray, roots: DataFrame, folder: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of unconnected documents whose sizes allow a link and that
+    share first shingles for these sizes under every order."""
+
+    def rows(ids: np.ndarray, sets: list[np.ndarray], factor: int) -> pa.RecordBatch:
+        parts = [first_by_band(tokens, factor, frequent) if len(tokens) else (tokens,) * 3 for tokens in sets]
+        own, other, token = (np.concatenate(column) for column in zip(*parts))
+        doc = np.repeat(ids, [len(part[2]) for part in parts])
+        columns = own.astype(np.int32), other.astype(np.int32), token.view(np.int64), doc
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["own", "other", "token", "doc"])
+
+    pairs = None
+    for k, factor in enumerate(ORDERS):
+        made = selected(docs, key, text, bits, lambda ids, sets, factor=factor: rows(ids, sets, factor), "own int, other int, token long, doc long")
+        listed = saved(made.join(roots, F.col("doc") == F.col("node"), "left").select("own", "other", "token", "doc", F.coalesce("root", "doc").alias("root")), f"{folder}/bands-{k}")
+        partner = listed.select(F.col("own").alias("other"), F.col("other").alias("own"), "token", F.col("doc").alias("b"), F.col("root").alias("root_b"))
+        met = listed.withColumnRenamed("doc", "a").join(partner, ["own", "other", "token"])
+        met = met.where("root != root_b AND (own < other OR own = other AND a < b)").select("a", "b").distinct()
+        pairs = met if pairs is None else pairs.join(met, ["a", "b"], "left_semi")
+    return pairs
+
+
 def verified(pairs: DataFrame, sketches: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], folder: str) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar. Only for pairs whose
     sketches allow it, the sets themselves are made and compared."""
@@ -265,8 +316,17 @@ def group_similar(docs: DataFrame, folder: str, key: str = "doc_id", text: str =
         links = links.union(new)
         roots = connected_components(links, f"{folder}/groups-{step}")
         step += 1
-    other = placed.select("token", F.col("doc").alias("b"), F.col("root").alias("other"))
-    rest = placed.withColumnRenamed("doc", "a").join(other, "token").where("root < other").select("a", "b").distinct()
+    # Pairs of different groups that each shingle would make.
+    by_root = placed.groupBy("token", "root").agg(F.count("*").alias("n")).groupBy("token").agg(
+        F.sum("n").alias("docs"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+    open_groups = saved(by_root.where("pairs > 0").select("token", (F.col("pairs") > FEW_PAIRS * F.col("docs")).alias("large")), f"{folder}/open")
+    small = placed.join(open_groups.where("NOT large"), "token", "left_semi")
+    other = small.select("token", F.col("doc").alias("b"), F.col("root").alias("other"))
+    rest = small.withColumnRenamed("doc", "a").join(other, "token").where("root < other").select("a", "b").distinct()
+    crowded = saved(placed.join(open_groups.where("large"), "token", "left_semi").select("doc").distinct(), f"{folder}/crowded")
+    if not crowded.isEmpty():
+        rest = rest.union(banded_pairs(docs, key, text, filter_of(crowded), frequent, roots, folder)).distinct()
+    rest = saved(rest, f"{folder}/pairs")
     links = links.union(verified(rest, sketches, sets_of, f"{folder}/rest"))
     roots = connected_components(links, f"{folder}/groups")
 
