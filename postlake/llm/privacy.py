@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from postlake.llm.quality import let
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+#: The last group never gives back, so hosts of any length are read in a loop.
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = (
     r"(?<![\d-])\d{4}-\d\d?-\d\d?(?![\d-])|(?<![\d/])\d{4}/\d\d?/\d\d?(?![\d/])"

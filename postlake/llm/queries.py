@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,13 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret in spark.postlake.pseudonymKey. Without one, pseudonyms are
-    stable but anyone can trace them back: set it for real data."""
-    return spark.conf.get("spark.postlake.pseudonymKey", "")
+    """The secret in spark.postlake.pseudonymKey. Without one, a random key is
+    drawn for the session: pseudonyms can't be traced back, but the next session
+    gives others."""
+    setting = "spark.postlake.pseudonymKey"
+    if not spark.conf.get(setting, ""):
+        spark.conf.set(setting, secrets.token_hex(32))
+    return spark.conf.get(setting)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,10 +104,12 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes or more
-    that occur twice, with the remaining bytes as a digest."""
+    that occur twice, as text and as a digest of the remaining bytes."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     cut = suffixes.remove_repeats(docs, job_folder(spark, "passages"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), suffixes.as_text(F.col("kept")).alias("text")
+    )
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

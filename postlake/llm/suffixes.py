@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -343,6 +343,12 @@ def repeated_spans(docs: DataFrame, openings: DataFrame, length: int, folder: st
     return spans.union(common_spans(around(True), length, folder)) if len(common) else spans
 
 
+def as_text(kept: Column) -> Column:
+    """Remaining bytes as text. Bytes of a character that a cut has split go."""
+    text = kept.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.translate(F.make_valid_utf8(text), "\uFFFD", ""))
+
+
 def remove_repeats(docs: DataFrame, folder: str, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Remove each byte of a text that lies in a string of ``length`` bytes
     which starts at another place too, in any text or the same.
