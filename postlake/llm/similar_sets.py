@@ -12,9 +12,9 @@ until that brings no more links. Then pairs that share a shingle and are not
 connected yet are compared, so no link is lost, while large groups of copies,
 long connected by then, never turn into pairs. Where many documents that are not
 similar enough share a template, its shingles would still bring all of them
-together. For such groups the sizes of both documents are known to a few
-hundredths, and with them how much they must share: so little may differ that
-the template alone no longer makes a pair.
+together. Such groups are split into bands of sizes. The sizes of both documents
+then tell how much they must share: so little may differ that a template alone
+rarely makes a pair.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 FREQUENT_DOCUMENTS = 12
 MAX_FREQUENT = 200_000
 #: Groups that make more pairs than this for each of their documents are split by size.
-FEW_PAIRS = 8
+FEW_PAIRS = 32
 #: Least sizes of the bands that documents are split into.
-BANDS = np.unique(np.ceil(1.02 ** np.arange(1600)).astype(np.int64))
+BANDS = np.unique(np.ceil(1.1 ** np.arange(330)).astype(np.int64))
 #: Bits of the filter by which a later pass skips documents that dropped out.
 FILTER_BITS = 1 << 26
 
