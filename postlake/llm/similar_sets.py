@@ -40,8 +40,8 @@ FREQUENT_DOCUMENTS = 12
 MAX_FREQUENT = 200_000
 #: Groups that make more pairs than this for each of their documents are split by size.
 FEW_PAIRS = 32
-#: Least sizes of the bands that documents are split into.
-BANDS = np.unique(np.ceil(1.1 ** np.arange(330)).astype(np.int64))
+#: Least sizes of the bands that documents are split into. Small sizes have one each.
+BANDS = np.concatenate([np.arange(1, 64), np.ceil(64 * 1.2 ** np.arange(140)).astype(np.int64)])
 #: Bits of the filter by which a later pass skips documents that dropped out.
 FILTER_BITS = 1 << 26
 
