@@ -108,3 +108,32 @@ def progress_report(spark: SparkSession, sink: str) -> DataFrame:
     return out.select("collection_id", "pages", "throttled", F.coalesce("posts", F.lit(0)).alias("posts"),
                       F.coalesce("distinct_posts", F.lit(0)).alias("distinct_posts"))
 
+
+
+# Running totals -------------------------------------------------------------------
+
+def collection_totals(spark: SparkSession, source: str, schema: StructType, page_log: DataFrame, sink: str,
+                      checkpoint: str, max_files: int | None = 1) -> StreamingQuery:
+    """Keep each collection's distinct stored rows and its largest page id as
+    running totals in the state store, and write them, one row per collection,
+    with every batch. Copies of a row count once, whenever they arrive."""
+    rows = page_stream(spark, source, schema, max_files).select("page_id", "pos").observe("arrived", F.count(F.lit(1)).alias("rows"))
+    placed = rows.dropDuplicates(["page_id", "pos"]).join(page_log.select("page_id", "collection_id"), "page_id")
+    totals = placed.groupBy("collection_id").agg(F.count(F.lit(1)).alias("posts"), F.max("page_id").alias("last_page"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.coalesce(1), sink, batch_id)
+
+    return run(totals.writeStream.outputMode("complete").foreachBatch(each), checkpoint)
+
+
+def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals after the last batch; no stored row is read for them."""
+    every = spark.read.parquet(sink)
+    return every.join(every.agg(F.max("batch_id").alias("batch_id")), "batch_id").drop("batch_id")
+
+
+def arrival_rates(query: StreamingQuery) -> list[tuple[int, float]]:
+    """Rows that arrived in each batch of a run, copies included, and how many a
+    second were processed."""
+    return [(p.observedMetrics["arrived"]["rows"], p.processedRowsPerSecond) for p in query.recentProgress if "arrived" in p.observedMetrics]

@@ -148,3 +148,20 @@ def test_progress_reports_rates(spark, folder, tmp_path):
     assert per_query == {"fetch_log": log.count(), "stored_rows": posts.count()}
     report = counts.progress_report(spark, sink)
     assert report.agg(F.sum("pages") + F.sum("throttled")).first()[0] <= log.count()
+
+
+def test_running_totals_count_nothing_twice(spark, folder, tmp_path):
+    posts = spark.read.parquet(f"{folder}/raw_posts.parquet")
+    log = spark.read.parquet(f"{folder}/page_log.parquet")
+    landing, sink, ck = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    posts.repartition(2, "page_id").write.parquet(landing)
+    first = counts.collection_totals(spark, landing, posts.schema, log, sink, ck)
+    assert sum(rows for rows, _ in counts.arrival_rates(first)) == posts.count()
+    # The same rows land once more after a stop, with one that is new.
+    again = posts.limit(50).union(posts.limit(1).withColumn("pos", F.lit(9999).cast(posts.schema["pos"].dataType)))
+    again.coalesce(1).write.mode("append").parquet(landing)
+    counts.collection_totals(spark, landing, posts.schema, log, sink, ck)
+    stored = posts.select("page_id", "pos").distinct().join(log, "page_id")
+    want = {r.collection_id: r["count"] for r in stored.groupBy("collection_id").count().collect()}
+    got = {r.collection_id: r.posts for r in counts.latest_totals(spark, sink).collect()}
+    assert sum(got.values()) == sum(want.values()) + 1 and all(0 <= got[c] - n <= 1 for c, n in want.items())
