@@ -8,9 +8,11 @@ standing report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.functions.entities import is_repost
 from postlake.functions.search import (
+    Expr,
     Lang,
     Phrase,
     Word,
@@ -22,8 +24,11 @@ from postlake.functions.search import (
     quote_literal,
     term_list,
 )
+from postlake.functions.time import post_time
 from postlake.operators import selection
+from postlake.operators.text_index import TextIndex
 from postlake.plans import sqlparts as q
+from postlake.session import job_folder
 from postlake.tables import Archive
 
 FLAGSHIP_START = "2021-06-01T00:00:00Z"
@@ -99,6 +104,28 @@ SEARCH_BOOLEAN_SQL = (
     "AND NOT coalesce(lang = 'ja', false)) OR coalesce(contains(text, 'マスク'), false)"
 )
 
+
+def indexed_search(spark: SparkSession, folder: str, expression: Expr | None = None, store: str | None = None) -> DataFrame:
+    """Distinct ids of posts that match a standing search, the archive's example
+    search by default, read only from files whose words allow a match.
+
+    Post texts are stored by month below ``store``, with their index; what lies
+    there from an earlier run is used again.
+    """
+    expression = expression or selection.flagship_expression()
+    store = store or job_folder(spark, "indexed-posts")
+    posts = Archive(spark, folder).raw_posts.select("id", "lang", "text", F.date_format(post_time(), "yyyy-MM").alias("month"))
+    posts.hint("rebalance", F.col("month")).write.mode("ignore").partitionBy("month").parquet(f"{store}/posts")
+    stored, index = spark.read.parquet(f"{store}/posts"), TextIndex(spark, f"{store}/index")
+    index.update(stored)
+    return selection.select_ids(index.narrow(stored, expression), expression.to_column())
+
+
+INDEXED_SEARCH_SQL = f"""
+SELECT DISTINCT id FROM raw_posts
+WHERE ({_w('canada')} AND ({_w('wildfire')} OR {_w('smoke')} OR {_w('air')})) OR ({_w('wildfire')} AND {_w('smoke')})
+"""
+
 # About 45 search terms of the archive's collections: health, weather,
 # disaster and daily-life words, Japanese terms and two phrases.
 DEFAULT_INCLUDE = (

@@ -21,6 +21,7 @@ CASES = [
     (plans.order_cohort, plans.ORDER_COHORT_SQL),
     (plans.sample_time_slots, plans.SAMPLE_TIME_SLOTS_SQL),
     (plans.search_has_geo, plans.SEARCH_HAS_GEO_SQL),
+    (plans.indexed_search, plans.INDEXED_SEARCH_SQL),
 ]
 
 
