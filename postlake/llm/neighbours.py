@@ -1,184 +1,157 @@
 """Approximate nearest neighbours by largest inner product.
 
-NN-descent builds a graph of neighbours: every node starts with random ones and
-in each step looks at neighbours of its neighbours, by Spark joins, and keeps
-the nearest. Queries walk the graph greedily: each expands the nearest nodes
-that it has found, until it has expanded all that it keeps.
-
-Vectors are compared in blocks of rows, where both sides meet by a shuffle, so
-no task needs all vectors. Equal vectors are one node of the graph.
+NN-descent builds a graph of neighbours: every node starts with random ones. In
+each step a node introduces its neighbours to each other, as neighbours of
+neighbours are often near, and every node keeps the nearest that it met. Queries
+walk the graph greedily: each expands the nearest nodes that it has found, until
+it has expanded all that it keeps.
+
+Vectors travel to where they are compared by Spark joins. A node takes part in a
+bounded number of introductions, however many nodes have it as a neighbour, so
+the work of a step grows with the number of nodes alone.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.batches import bounded_batches
+from postlake.llm.batches import bounded_batches, map_batches
 from postlake.llm.components import saved
 
-NEIGHBOURS = 20
-#: Neighbours of a node that one step of the descent looks beyond, and how many
-#: it finds behind each.
-SAMPLED = 16
+NEIGHBOURS = 32
+#: Nodes that introduce a node to their other neighbours in one step.
+INTRODUCED_BY = 16
+#: New neighbours that a node takes from one introduction.
+TAKEN = 8
 #: The descent ends when fewer of all neighbours than this share are new.
-SETTLED = 0.3
-#: Nodes that a query keeps on its way, and how many it expands at once.
-BEAM = 600
-EXPANDED = 200
-VECTORS_PER_BLOCK = 10_000
+SETTLED = 0.1
+#: Nodes that a query keeps on its way, for each doubling of the table, and the
+#: share of them that it expands at once.
+BEAM_PER_DOUBLING = 25
+EXPANDED = 0.25
 
 NEAR = "array<struct<score: float, id: long, new: int>>"
 
 
-def top(near: Column, size: int) -> Column:
-    """The nearest ``size``, nearest first."""
-    return F.slice(F.sort_array(near, asc=False), 1, size)
-
-
 def ids(near: Column) -> Column:
     return F.transform(near, lambda item: item["id"])
 
 
-def score(candidates: DataFrame, nodes: DataFrame, blocks: int, keep: int) -> DataFrame:
-    """Compare each row's vector (``vec``) with those of its ``candidates``,
-    and return the nearest ``keep`` as ``found``."""
-    parts = candidates.select(
-        "node", "vec",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.filter("candidates", lambda c: F.pmod(c, F.lit(blocks)) == b))
-        ).alias("block", "part"),
-    ).where(F.size("part") > 0)
-    own = nodes.select(
-        F.pmod("node", F.lit(blocks)).cast("int").alias("own_block"), F.col("node").alias("id"), F.col("vec").alias("value")
-    )
-
-    def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
-        known = block.column("id").to_numpy()
-        order = np.argsort(known)
-        known = known[order]
-        vectors = np.frombuffer(b"".join(block.column("value").to_pylist()), np.float32).reshape(len(known) or 1, -1)
-        vectors = vectors[order] if len(known) else vectors
-        ids, products, sizes = [np.empty(0, np.int64)], [np.empty(0, np.float32)], [0]
-        for vec, part in zip(asked.column("vec").to_pylist(), asked.column("part").combine_chunks()):
-            part = part.values.to_numpy()
-            scores = vectors[np.searchsorted(known, part)] @ np.frombuffer(vec, np.float32)
-            if len(part) > keep:
-                best = np.argpartition(-scores, keep - 1)[:keep]
-                part, scores = part[best], scores[best]
-            ids.append(part)
-            products.append(scores)
-            sizes.append(len(part))
-        columns = np.concatenate(products), np.concatenate(ids), np.ones(sum(sizes), np.int32)
-        found = pa.StructArray.from_arrays(list(map(pa.array, columns)), names=["score", "id", "new"])
-        return pa.table({"node": asked.column("node"), "found": pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), found)})
-
-    scored = parts.groupBy("block").cogroup(own.groupBy("own_block")).applyInArrow(compare, f"node long, found {NEAR}")
-    return scored.groupBy("node").agg(top(F.flatten(F.collect_list("found")), keep).alias("found"))
-
-
-def surroundings(graph: DataFrame) -> DataFrame:
-    """Each node's neighbours and as many of the nodes that it is a neighbour
-    of, however many there are (``around``)."""
-    links = graph.select("node", F.explode(ids(F.col("near"))).alias("to"))
-    slot = F.pmod(F.xxhash64("node"), F.lit(NEIGHBOURS))
-    back = (
-        links.groupBy(F.col("to").alias("node"), slot.alias("slot")).agg(F.min_by("node", F.xxhash64("node", "to")).alias("from"))
-        .groupBy("node").agg(F.collect_list("from").alias("back"))
-    )
-    empty = F.array().cast("array<long>")
-    return graph.join(back, "node", "left").select(
-        "node", F.array_distinct(F.concat(ids(F.col("near")), F.coalesce("back", empty))).alias("around")
-    )
-
-
-def sampled(items: Column, step: int) -> Column:
-    """Up to ``SAMPLED`` items, others in each step."""
-    mixed = F.sort_array(F.transform(items, lambda i: F.struct(F.xxhash64(i, F.lit(step)).alias("h"), i.alias("i"))))
-    return F.transform(F.slice(mixed, 1, SAMPLED), lambda item: item["i"])
-
+def keep_nearest(found: DataFrame, size: int) -> DataFrame:
+    """Each node's nearest ``size`` (``near``), nearest first, of rows with
+    ``node``, ``id``, ``score`` and ``new``. An ``id`` that was known is not new."""
+    once = found.groupBy("node", "id").agg(F.max("score").alias("score"), F.min("new").alias("new"))
+    items = F.sort_array(F.collect_list(F.struct("score", "id", "new")), asc=False)
+    return once.groupBy("node").agg(F.slice(items, 1, size).cast(NEAR).alias("near"))
 
-def behind(asking: DataFrame, around: DataFrame) -> DataFrame:
-    """All neighbours (``candidates``) of the nodes that each row asks for."""
-    middle = around.withColumnRenamed("node", "middle")
-    return (
-        asking.select("node", F.explode("ask").alias("middle")).join(middle, "middle")
-        .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("around"))).alias("candidates"))
-    )
 
-
-def build_graph(nodes: DataFrame, count: int, blocks: int, folder: str) -> DataFrame:
-    """Nodes with their nearest neighbours found (``near``)."""
+def one_per_slot(graph: DataFrame, slots: int, step: int = 0) -> DataFrame:
+    """Links from a node (``node``) to a neighbour (``to``), at most ``slots`` for
+    each neighbour, others in each step."""
+    links = graph.select("node", F.explode(ids(F.col("near"))).alias("to"))
+    slot = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(slots))
+    return links.groupBy("to", slot.alias("slot")).agg(F.min_by("node", F.xxhash64("node", "to", F.lit(step))).alias("node")).select("node", "to")
+
+
+def matrix(vectors: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.float32).reshape(len(vectors), -1)
+
+
+def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all members of a row's group, and list for each member the nearest
+    others, if they are nearer than the farthest that it knows."""
+    for batch in batches:
+        groups = batch.column(0)
+        if not len(groups):
+            continue
+        members = groups.flatten()
+        known, vectors, farthest = members.field("id").to_numpy(), matrix(members.field("vec")), members.field("farthest").to_numpy()
+        ends = np.cumsum(groups.value_lengths().to_numpy())
+        met, sizes = [], [0]
+        for start, end in zip([0, *ends[:-1]], ends):
+            own, first = np.unique(known[start:end], return_index=True)
+            rows = first + start
+            scores = vectors[rows] @ vectors[rows].T
+            np.fill_diagonal(scores, -np.inf)
+            if len(own) > TAKEN:
+                scores[scores < np.partition(scores, -TAKEN, axis=1)[:, -TAKEN, None]] = -np.inf
+            a, b = np.nonzero(scores > farthest[rows][:, None])
+            met.append((own[a], own[b], scores[a, b]))
+            sizes.append(len(a))
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*met)], names=["node", "id", "score"])
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), found)], names=["met"])
+
+
+def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The inner product of each row's two vectors."""
+    for batch in batches:
+        if len(batch):
+            scores = np.einsum("ij,ij->i", matrix(batch.column("vec")), matrix(batch.column("value")))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("id"), pa.array(scores)], names=["node", "id", "score"])
+
+
+def build_graph(nodes: DataFrame, count: int, folder: str) -> DataFrame:
+    """Nodes with the nearest neighbours found (``near``)."""
     # Random neighbours: those that fall in the same small bucket, in several
     # independent divisions, so that every node can be reached from any other.
     drawn = nodes.select(
         "node",
         F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.pmod(F.xxhash64("node", F.lit(k)), F.lit(max(1, count // 5))).alias("bucket")) for k in range(5)])).alias("at"),
     )
-    groups = drawn.groupBy("at").agg(F.collect_list("node").alias("members"))
-    mates = drawn.join(groups, "at").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("candidates"))
-    start = nodes.join(mates, "node").select("node", "vec", F.array_remove("candidates", F.col("node")).alias("candidates"))
-    first = score(start, nodes, blocks, NEIGHBOURS)
-    empty = F.array().cast(NEAR)
-    graph = saved(nodes.select("node").join(first, "node", "left").select("node", F.coalesce("found", empty).alias("near")), f"{folder}/graph-0")
-    step = 0
+    mates = drawn.join(drawn.groupBy("at").agg(F.collect_list("node").alias("members")), "at").select("node", F.explode("members").alias("id"))
+    unknown = F.lit(float("-inf")).cast("float")
+    start = keep_nearest(mates.where("node != id").select("node", "id", unknown.alias("score"), F.lit(1).alias("new")), NEIGHBOURS)
+    graph, step = saved(start, f"{folder}/graph-0"), 0
     while True:
         step += 1
-        around = surroundings(graph).select("node", sampled(F.col("around"), step).alias("around"))
-        asked = behind(around.withColumnRenamed("around", "ask"), around)
-        known = graph.join(asked, "node").join(nodes, "node").select(
-            "node", "vec", F.array_except("candidates", F.concat(ids(F.col("near")), F.array("node"))).alias("candidates")
-        )
-        found = score(known, nodes, blocks, NEIGHBOURS)
-        old = F.transform("near", lambda n: F.struct(n["score"].alias("score"), n["id"].alias("id"), F.lit(0).alias("new")))
-        graph = saved(
-            graph.join(found, "node", "left").select(
-                "node", top(F.concat(old, F.coalesce("found", empty)), NEIGHBOURS).alias("near")
-            ),
-            f"{folder}/graph-{step}",
-        )
+        links = one_per_slot(graph, INTRODUCED_BY, step)
+        groups = links.toDF("host", "id").union(links.select("to", "node")).union(graph.select("node", "node"))
+        farthest = F.when(F.size("near") == NEIGHBOURS, F.element_at("near", -1)["score"]).otherwise(unknown)
+        guests = graph.select("node", farthest.alias("farthest")).join(nodes, "node").withColumnRenamed("node", "id")
+        hosted = groups.join(guests, "id").groupBy("host").agg(F.collect_list(F.struct("id", "vec", "farthest")).alias("members"))
+        met = map_batches(hosted.select("members"), introduce, "met array<struct<node: long, id: long, score: float>>")
+        found = met.select(F.inline("met")).withColumn("new", F.lit(1))
+        old = graph.select("node", F.inline("near")).select("node", "id", "score", F.lit(0).alias("new"))
+        graph = saved(keep_nearest(old.union(found), NEIGHBOURS), f"{folder}/graph-{step}")
         new = graph.select(F.explode("near.new").alias("new")).agg(F.avg("new")).first()[0]
         if (new or 0) < SETTLED:
             return graph
 
 
-def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, blocks: int, folder: str) -> DataFrame:
-    """The ``BEAM`` nearest nodes (``near``) that each query (``node``, a node
+def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, beam: int, folder: str) -> DataFrame:
+    """The ``beam`` nearest nodes (``near``) that each query (``node``, a node
     of the graph) finds from its own place."""
-    around = saved(surroundings(graph), f"{folder}/around")
-    own = queries.join(nodes, "node")
+    back = one_per_slot(graph, NEIGHBOURS).select(F.col("to").alias("middle"), F.col("node").alias("id"))
+    links = graph.select(F.col("node").alias("middle"), F.explode(ids(F.col("near"))).alias("id")).union(back)
+    around = saved(links.groupBy("middle").agg(F.collect_set("id").alias("around")), f"{folder}/around")
+    own = saved(queries.join(nodes, "node"), f"{folder}/asking")
+    values = nodes.select(F.col("node").alias("id"), F.col("vec").alias("value"))
     # "new" marks nodes that are not expanded yet.
-    state = saved(
-        own.join(graph, "node").select(
-            "node", F.transform("near", lambda n: F.struct(n["score"].alias("score"), n["id"].alias("id"), F.lit(1).alias("new"))).alias("near")
-        ),
-        f"{folder}/search-0",
-    )
-    step = 0
+    unexpanded = F.transform("near", lambda n: F.struct(n["score"].alias("score"), n["id"].alias("id"), F.lit(1).alias("new")))
+    state, step = saved(queries.join(graph, "node").select("node", unexpanded.alias("near")), f"{folder}/search-0"), 0
     while True:
         step += 1
-        ask = F.slice(F.filter("near", lambda n: n["new"] == 1), 1, EXPANDED)
-        asking = state.select("node", ids(ask).alias("ask")).where(F.size("ask") > 0)
-        if asking.isEmpty():
+        ask = ids(F.slice(F.filter("near", lambda n: n["new"] == 1), 1, math.ceil(beam * EXPANDED)))
+        asking = state.select("node", "near", ask.alias("ask"))
+        if asking.where(F.size("ask") > 0).isEmpty():
             return state
-        asked = behind(asking, around).join(asking, "node")
-        known = state.join(asked, "node").join(own, "node").select(
-            "node", "vec", F.array_except("candidates", F.concat(ids(F.col("near")), F.array("node"))).alias("candidates")
-        )
-        found = score(known, nodes, blocks, BEAM)
-        both = state.join(asking, "node", "left").join(found, "node", "left")
-        old = F.transform(
-            "near",
-            lambda n, i: F.struct(
-                n["score"].alias("score"), n["id"].alias("id"),
-                F.when(F.array_contains(F.coalesce("ask", F.array().cast("array<long>")), n["id"]), 0).otherwise(n["new"]).alias("new"),
-            ),
+        reached = (
+            asking.select("node", F.explode("ask").alias("middle")).join(around, "middle")
+            .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("around"))).alias("reached"))
         )
-        state = saved(
-            both.select("node", top(F.concat(old, F.coalesce("found", F.array().cast(NEAR))), BEAM).alias("near")), f"{folder}/search-{step}"
+        unknown = F.array_except("reached", F.concat(ids(F.col("near")), F.array("node")))
+        pairs = state.join(reached, "node").select("node", F.explode(unknown).alias("id")).join(values, "id").join(own, "node")
+        found = map_batches(pairs.select("node", "id", "vec", "value"), products, "node long, id long, score float").withColumn("new", F.lit(1))
+        old = asking.select("node", "ask", F.inline("near")).select(
+            "node", "id", "score", F.when(F.array_contains("ask", F.col("id")), 0).otherwise(F.col("new")).alias("new")
         )
+        state = saved(keep_nearest(old.union(found), beam), f"{folder}/search-{step}")
 
 
 def nearest(
@@ -194,7 +167,7 @@ def nearest(
     vectors have the same length. Intermediate tables go below ``folder``,
     which must be new and shared by all executors.
     """
-    spark = bounded_batches(vectors.sparkSession)
+    bounded_batches(vectors.sparkSession)
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0))
     rows = usable.groupBy(F.col(key).cast("long").alias("id")).agg(F.max(F.col(vector).cast("array<double>")).alias("vector"))
@@ -216,17 +189,18 @@ def nearest(
     )
     nodes = saved(packed, f"{folder}/nodes")
     size = nodes.count()
-    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 8, size // VECTORS_PER_BLOCK, 1)
-    graph = build_graph(nodes, size, blocks, folder)
+    graph = build_graph(nodes, size, folder)
     asking = (
         usable.where(queries).select(F.col(key).cast("long").alias("id")).distinct().join(rows, "id")
         .join(classes.select("vector", "node"), "vector").select(F.col("id").alias("query_id"), "node", F.col("vector").alias("query"))
     )
     asking = saved(asking, f"{folder}/queries")
-    found = search(asking.select("node").distinct(), graph, nodes, blocks, folder)
+    beam = max(2 * count, BEAM_PER_DOUBLING * size.bit_length())
+    found = search(asking.select("node").distinct(), graph, nodes, beam, folder)
     # The query's own class, and of the others more than needed, for exact scores.
-    reached = found.select(
-        F.col("node").alias("from"), F.explode(F.array_union(F.array("node"), F.slice(ids(F.col("near")), 1, 2 * count))).alias("node")
+    others = F.coalesce(F.slice(ids(F.col("near")), 1, 2 * count), F.array().cast("array<long>"))
+    reached = asking.select("node").distinct().join(found, "node", "left").select(
+        F.col("node").alias("from"), F.explode(F.array_union(F.array("node"), others)).alias("node")
     )
     product = F.aggregate(F.zip_with("query", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     scored = (
