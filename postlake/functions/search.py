@@ -205,6 +205,35 @@ class Author(Expr):
         return _never_null(F.col("author_id").isin(list(self.ids)))
 
 
+@dataclass(frozen=True)
+class Located(Expr):
+    """The post names a place or has a point of its own."""
+
+    def to_column(self) -> Column:
+        return F.col("geo.place_id").isNotNull() | F.col("geo.coordinates.coordinates").isNotNull()
+
+
+@dataclass(frozen=True)
+class Country(Expr):
+    """The country code of the post's place, looked up as ``place_country``."""
+
+    code: str
+
+    def to_column(self) -> Column:
+        return _never_null(F.col("place_country") == self.code)
+
+
+@dataclass(frozen=True)
+class From(Expr):
+    """The author's id or, ignoring case, handle, looked up as ``handles`` in
+    lower case."""
+
+    name: str
+
+    def to_column(self) -> Column:
+        return _never_null(F.col("author_id") == self.name) | _never_null(F.array_contains("handles", self.name.lower()))
+
+
 @dataclass(frozen=True)
 class And(Expr):
     left: Expr
@@ -231,6 +260,14 @@ class Not(Expr):
         return ~self.inner.to_column()
 
 
+def combined(operator, parts: list):
+    """All ``parts`` joined by a two-sided ``operator``, as a flat tree, so that
+    a long search doesn't nest deeply."""
+    while len(parts) > 1:
+        parts = [reduce(operator, parts[i:i + 2]) for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def id_as_number(c="id") -> Column:
     """A post id as a 20-digit decimal when it is all ASCII digits."""
     s = F.col(c) if isinstance(c, str) else c

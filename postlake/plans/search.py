@@ -25,7 +25,7 @@ from postlake.functions.search import (
     term_list,
 )
 from postlake.functions.time import post_time
-from postlake.operators import selection
+from postlake.operators import saved_searches, selection
 from postlake.operators.text_index import TextIndex
 from postlake.plans import sqlparts as q
 from postlake.session import job_folder
@@ -126,6 +126,63 @@ SELECT DISTINCT id FROM raw_posts
 WHERE ({_w('canada')} AND ({_w('wildfire')} OR {_w('smoke')} OR {_w('air')})) OR ({_w('wildfire')} AND {_w('smoke')})
 """
 
+
+def saved_search_matches(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Posts that match a saved search or were collected for it, to find
+    collected posts that don't match and matching posts that it lacks.
+
+    Posts are stored by month below ``store``, with an index of their words that
+    later searches use again."""
+    a = Archive(spark, folder)
+    store = store or job_folder(spark, "searched-posts")
+    posts = a.raw_posts.select("page_id", "id", "author_id", "created_at", "lang", "text", "geo", "referenced_tweets",
+                               F.date_format(post_time(), "yyyy-MM").alias("month"))
+    posts.hint("rebalance", F.col("month")).write.mode("ignore").partitionBy("month").parquet(f"{store}/posts")
+    stored, index = spark.read.parquet(f"{store}/posts"), TextIndex(spark, f"{store}/index")
+    index.update(stored)
+    return saved_searches.saved_search_matches(a.search_collections, stored, a.raw_users, a.raw_places, a.page_log, index)
+
+
+def _phrase(*words: str) -> str:
+    return q.word_match("[^\\pL\\pN_]+".join(words))
+
+
+# The archive's saved searches, each with its condition.
+_SAVED_SEARCHES = {
+    "(canada wildfire) OR (wildfire smoke) OR (canada smoke) OR (canada air)":
+        f"({_w('canada')} AND ({_w('wildfire')} OR {_w('smoke')} OR {_w('air')})) OR ({_w('wildfire')} AND {_w('smoke')})",
+    '(マスク OR 在宅 OR テレワーク OR 自粛 OR "air quality") lang:ja -is:retweet':
+        f"(regexp_matches(text, 'マスク|在宅|テレワーク|自粛') OR {_phrase('air', 'quality')}) AND lang = 'ja' AND NOT repost",
+    "vaccine OR vaccination OR vaccinate place_country:AU":
+        f"{_w('vaccine')} OR {_w('vaccination')} OR ({_w('vaccinate')} AND country = 'AU')",
+    "has:geo place_country:US (covid OR lockdown OR telehealth)":
+        f"located AND country = 'US' AND ({_w('covid')} OR {_w('lockdown')} OR {_w('telehealth')})",
+    "lang:ja の": "lang = 'ja' AND contains(text, 'の')",
+    '(telehealth OR "remote care") -is:retweet': f"({_w('telehealth')} OR {_phrase('remote', 'care')}) AND NOT repost",
+}
+
+SAVED_SEARCH_MATCHES_SQL = f"""
+WITH r AS (
+  SELECT p.page_id, p.id, text, lang, {q.POST_TS.replace('created_at', 'p.created_at')} AS ts, l.country_code AS country,
+    geo.place_id IS NOT NULL OR geo.coordinates.coordinates IS NOT NULL AS located,
+    coalesce(len(list_filter(referenced_tweets, lambda x: x.type = 'retweeted')) > 0, false) AS repost
+  FROM raw_posts p LEFT JOIN (SELECT page_id, id, country_code FROM {q.page_places()}) l ON l.page_id = p.page_id AND l.id = p.geo.place_id
+), s AS (SELECT *, {q.utc('start_time')} AS since, {q.utc('end_time')} AS until FROM search_collections WHERE query NOT LIKE '%from:<%'),
+m AS (
+  SELECT collection_id, r.id, true AS m, false AS c FROM s JOIN r ON ts >= since AND ts < until AND CASE query
+    {' '.join(f"WHEN '{text}' THEN {condition}" for text, condition in _SAVED_SEARCHES.items())} END
+  UNION ALL SELECT collection_id, r.id, false, true FROM s JOIN page_log USING (collection_id) JOIN r USING (page_id)
+)
+SELECT collection_id, id, bool_or(m) AS matches, bool_or(c) AS collected FROM m GROUP BY ALL
+"""
+
+
+def unreadable_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved searches that can't be run over the archive, and why."""
+    _, unreadable = saved_searches.read_searches(Archive(spark, folder).search_collections)
+    return spark.createDataFrame(unreadable, "collection_id string, query string, reason string")
+
+
 # About 45 search terms of the archive's collections: health, weather,
 # disaster and daily-life words, Japanese terms and two phrases.
 DEFAULT_INCLUDE = (
