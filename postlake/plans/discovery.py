@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.operators import location, sharing, topics
+from postlake.operators import local_events as events
+from postlake.operators import location, profile_places, sharing, topics
 from postlake.plans import sqlparts as q
 from postlake.tables import Archive
 
@@ -51,6 +52,56 @@ GROUP BY p.id
 """
 
 
+def local_events(spark: SparkSession, folder: str, km: float = 50, hours: float = 24, least: int = 3) -> DataFrame:
+    """Events such as fires or quakes: many posts close together in place and time."""
+    return events.local_events(Archive(spark, folder).raw_posts, km, round(hours * 3_600_000_000), least)
+
+
+LOCAL_EVENTS_SQL = f"""
+WITH RECURSIVE g AS (SELECT id, page_id, pos, author_id, geo.coordinates.coordinates AS c FROM raw_posts),
+s AS (SELECT id, arg_max({{'c': c, 'author': author_id}}, (page_id, pos)) AS s FROM g
+      WHERE len(c) = 2 AND c[1] IS NOT NULL AND c[2] IS NOT NULL GROUP BY id),
+t AS (SELECT id, min({q.POST_TS}) AS ts FROM raw_posts GROUP BY id),
+p AS (SELECT id, s.author AS author, radians(s.c[1]) AS x, radians(s.c[2]) AS y, ts FROM s JOIN t USING (id)
+      WHERE ts IS NOT NULL AND s.c[1] BETWEEN -180 AND 180 AND s.c[2] BETWEEN -90 AND 90),
+n AS (SELECT a.id AS a, b.id AS b FROM p a JOIN p b ON b.ts BETWEEN a.ts - INTERVAL 24 HOUR AND a.ts + INTERVAL 24 HOUR
+      AND 2 * 6371 * asin(least(1, sqrt(sin((a.y - b.y) / 2) ** 2 + cos(a.y) * cos(b.y) * sin((a.x - b.x) / 2) ** 2))) <= 50),
+c AS (SELECT a AS id FROM n GROUP BY a HAVING count(*) >= 3),
+r AS (SELECT id AS node, id AS reached FROM c UNION SELECT r.node, n.b FROM r JOIN n ON n.a = r.reached JOIN c ON c.id = n.b),
+e AS (SELECT node, arg_min(reached, (length(reached), reached)) AS event_id FROM r GROUP BY node),
+m AS (SELECT DISTINCT event_id, n.b AS id FROM e JOIN n ON n.a = e.node)
+SELECT event_id, count(*) AS posts, count(DISTINCT author) AS authors, min(ts) AS first_post, max(ts) AS last_post
+FROM m JOIN p USING (id) GROUP BY event_id
+"""
+
+
+def geocode_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors located by the free text of their profile."""
+    a = Archive(spark, folder)
+    return profile_places.geocode_profiles(a.raw_users, a.raw_places, a.page_log)
+
+
+GEOCODE_PROFILES_SQL = r"""
+WITH u AS (
+  SELECT id, location FROM raw_users LEFT JOIN page_log USING (page_id) WHERE regexp_full_match(id, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, page_id DESC,
+    public_metrics.followers_count DESC NULLS LAST, username DESC NULLS LAST, location DESC NULLS LAST) = 1
+), n AS (
+  SELECT DISTINCT id, regexp_extract_all(lower(name), '[\pL\pN_]+') AS w
+  FROM (SELECT id, name FROM raw_places UNION SELECT id, full_name FROM raw_places)
+), l AS (SELECT DISTINCT location, ' ' || array_to_string(regexp_extract_all(lower(location), '[\pL\pN_]+'), ' ') || ' ' AS w FROM u),
+m AS (
+  SELECT location, id AS place FROM l JOIN n ON len(n.w) > 0 AND contains(l.w, ' ' || array_to_string(n.w, ' ') || ' ')
+  QUALIFY rank() OVER (PARTITION BY location ORDER BY len(n.w) DESC) = 1
+), g AS (
+  SELECT location, count(DISTINCT place) AS places, min(place) AS place, min(country_code) AS code, count(DISTINCT country_code) AS codes
+  FROM m JOIN raw_places p ON p.id = place GROUP BY location
+)
+SELECT id, location, places, CASE WHEN places = 1 THEN place END AS place_id, CASE WHEN codes = 1 THEN code END AS country_code
+FROM u JOIN g USING (location)
+"""
+
+
 def topic_labels(spark: SparkSession, folder: str, settings: topics.Settings = topics.Settings()) -> DataFrame:
     """Learn topics from the texts of all posts, and label each post with its
     likeliest one, as the flat table's topic column wants it."""

@@ -12,7 +12,8 @@ from tests.oracle import assert_same
 
 @pytest.mark.parametrize("job,sql", [
     (discovery.co_sharing_groups, discovery.CO_SHARING_GROUPS_SQL), (discovery.locate_points, discovery.LOCATE_POINTS_SQL),
-], ids=["co_sharing_groups", "locate_points"])
+    (discovery.geocode_profiles, discovery.GEOCODE_PROFILES_SQL),
+], ids=["co_sharing_groups", "locate_points", "geocode_profiles"])
 def test_matches_reference_sql(spark, sf001, odd, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001) > 0
     assert_same(job(spark, odd), sql, odd)
