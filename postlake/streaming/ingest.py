@@ -49,9 +49,9 @@ def run(query_builder, checkpoint: str, available_now: bool = True) -> Streaming
 
 
 def of_pages(side: DataFrame, posts: DataFrame) -> DataFrame:
-    """Side rows of the posts' pages only, so that a batch costs as much as its
-    own pages, however large the archive."""
-    return side.join(posts.select("page_id").distinct(), "page_id", "left_semi")
+    """Side rows of the posts' pages only. The page ids of a batch, a number for
+    each page, go to every task, so that rows of other pages are never shuffled."""
+    return side.join(F.broadcast(posts.select("page_id").distinct()), "page_id", "left_semi")
 
 
 def denormalize_batch(posts: DataFrame, users: DataFrame, places: DataFrame) -> DataFrame:

@@ -165,3 +165,14 @@ def test_running_totals_count_nothing_twice(spark, folder, tmp_path):
     want = {r.collection_id: r["count"] for r in stored.groupBy("collection_id").count().collect()}
     got = {r.collection_id: r.posts for r in counts.latest_totals(spark, sink).collect()}
     assert sum(got.values()) == sum(want.values()) + 1 and all(0 <= got[c] - n <= 1 for c, n in want.items())
+
+
+def test_side_rows_of_other_pages_are_not_shuffled(spark, folder):
+    posts, users = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("raw_posts", "raw_users"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = ingest.of_pages(users, posts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
