@@ -167,12 +167,14 @@ def test_running_totals_count_nothing_twice(spark, folder, tmp_path):
     assert sum(got.values()) == sum(want.values()) + 1 and all(0 <= got[c] - n <= 1 for c, n in want.items())
 
 
-def test_side_rows_of_other_pages_are_not_shuffled(spark, folder):
-    posts, users = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("raw_posts", "raw_users"))
+def test_side_rows_of_other_pages_are_not_shuffled(spark):
+    posts, users = spark.range(3).toDF("page_id"), spark.range(9).toDF("page_id")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        plan = ingest.of_pages(users, posts)._jdf.queryExecution().executedPlan().toString()
+        kept = ingest.of_pages(users, posts)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert kept.count() == 3
