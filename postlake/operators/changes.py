@@ -20,20 +20,28 @@ def daily_copies(posts: DataFrame, page_log: DataFrame) -> DataFrame:
 
 def changed_posts(stored: DataFrame, copies: DataFrame) -> DataFrame:
     """Posts of one day's ``copies`` that are not ``stored`` yet, or differently:
-    ``day``, ``id``, ``change`` and the ``fields`` that differ. Posts that are stored
-    from that day or a later one have been compared before."""
+    ``day``, ``id``, ``post``, ``change`` and the ``fields`` that differ. Posts that are
+    stored from that day or a later one have been compared before."""
     before = stored.select(F.col("id").alias("_id"), F.col("day").alias("_day"), F.col("post").alias("_post"))
     fields = sorted(copies.schema["post"].dataType.names)
-    differing = F.array_compact(F.array(*[
-        F.when(~F.col(f"post.{name}").eqNullSafe(F.col(f"_post.{name}")), F.lit(name)) for name in fields]))
+    # One text, as putting together a column for each field takes longer than a small day's work.
+    tests = [f"CASE WHEN NOT post.`{name}` <=> _post.`{name}` THEN '{name}' END" for name in fields]
+    differing = F.expr(f"array_compact(array({', '.join(tests)}))")
     new = F.col("_id").isNull()
     rows = copies.join(before, F.col("id") == F.col("_id"), "left").where(new | (F.col("_day") < F.col("day")))
     return rows.select(
-        "day", "id", F.when(new, "new").otherwise("changed").alias("change"),
+        "day", "id", "post", F.when(new, "new").otherwise("changed").alias("change"),
         F.when(new, F.array().cast("array<string>")).otherwise(differing).alias("fields"),
     ).where("change = 'new' OR size(fields) > 0")
 
 
+def current_copies(stored: DataFrame, copies: DataFrame) -> DataFrame:
+    """The last stored copy of each post in ``copies``. Only their rows are moved,
+    not those of all ``stored`` posts."""
+    asked = stored.join(copies.select("id"), "id", "left_semi")
+    return asked.groupBy("id").agg(F.max_by(F.struct("day", "post"), "day").alias("c")).select("c.day", "id", "c.post")
+
+
 def latest_copies(stored: DataFrame, copies: DataFrame) -> DataFrame:
     """The stored posts, brought up to date."""
     both = stored.unionByName(copies)

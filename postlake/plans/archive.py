@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postlake.functions.time import month_label, post_time
 from postlake.operators import audience, changes, dimensions, periods
 from postlake.session import job_folder
-from postlake.sources.buckets import BucketedTable, id_bucket
+from postlake.sources.buckets import BUCKET, BucketedTable, id_bucket
 from postlake.tables import Archive
 
 ARRIVAL_BATCHES = 3
@@ -140,20 +140,30 @@ FROM c JOIN g USING (id)
 def archive_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Apply each day's fetched pages to the stored archive, oldest first, and
     list the posts that they added or altered, so that tables made from the
-    archive update only those."""
+    archive update only those.
+
+    A day adds its new and altered posts to the buckets of the archive and
+    rewrites nothing, so a small day stays cheap however large the archive is."""
     a = Archive(spark, folder)
     root = job_folder(spark, "archive-changes")
     copies = changes.daily_copies(a.raw_posts, a.page_log)
     copies.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(f"{root}/fetched")
-    fetched = spark.read.schema(copies.schema).parquet(f"{root}/fetched").select(*copies.columns)
-    table = BucketedTable(spark, f"{root}/posts", copies.schema, id_bucket())
-    found = spark.createDataFrame([], "day date, id string, change string, fields array<string>")
-    found.write.parquet(f"{root}/changes")
-    for day in [row[0] for row in fetched.select("day").distinct().orderBy("day").collect()]:
-        today = fetched.where(F.col("day") == F.lit(day))
-        changes.changed_posts(table.stored_beside(today), today).write.mode("append").parquet(f"{root}/changes")
-        table.merge(today, changes.latest_copies)
-    return spark.read.schema(found.schema).parquet(f"{root}/changes")
+    fetched = spark.read.schema(copies.schema).parquet(f"{root}/fetched")
+    touched: dict = {}
+    for day, bucket in fetched.where("day IS NOT NULL").select("day", id_bucket()).distinct().collect():
+        touched.setdefault(day, set()).add(bucket)
+    found = changes.changed_posts(copies, copies).schema
+    spark.createDataFrame([], found).withColumn(BUCKET, id_bucket()).write.partitionBy(BUCKET).parquet(f"{root}/posts")
+    filled: set[str] = set()
+    placed = id_bucket()
+    for day in sorted(touched):
+        today = spark.read.schema(copies.schema).option("basePath", f"{root}/fetched").parquet(f"{root}/fetched/day={day}")
+        paths = [f"{root}/posts/{BUCKET}={bucket}" for bucket in sorted(touched[day] & filled)]
+        stored = spark.read.schema(found).parquet(*paths) if paths else spark.createDataFrame([], found)
+        rows = changes.changed_posts(changes.current_copies(stored, today), today).withColumn(BUCKET, placed)
+        rows.hint("rebalance", F.col(BUCKET)).write.mode("append").partitionBy(BUCKET).parquet(f"{root}/posts")
+        filled |= touched[day]
+    return spark.read.schema(found).parquet(f"{root}/posts").select("day", "id", "change", "fields")
 
 
 def _changes_sql(columns: str) -> str:

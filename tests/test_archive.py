@@ -139,6 +139,19 @@ def test_a_day_applied_again_adds_no_changes(spark, tmp_path):
     assert found == [[("1", "new", []), ("2", "new", [])], [("1", "changed", ["n", "tags"]), ("3", "new", [])], [], [("2", "changed", ["n"])]]
 
 
+def test_a_day_of_changes_rewrites_no_stored_post(spark, tmp_path, monkeypatch):
+    """Made-up posts, fetched on three days: only new and altered ones are stored."""
+    posts = "(1, 0, '10', 'a'), (1, 1, '11', 'b'), (2, 0, '10', 'a'), (2, 1, '12', 'c'), (3, 0, '11', 'B'), (3, 1, '12', 'c')"
+    spark.sql(f"SELECT * FROM VALUES {posts} AS v(page_id, pos, id, text)").write.parquet(f"{tmp_path}/raw_posts.parquet")
+    spark.sql("SELECT id AS page_id, timestamp_seconds(86400 * id) AS fetched_at FROM range(1, 4)").write.parquet(f"{tmp_path}/page_log.parquet")
+    monkeypatch.setattr(archive, "job_folder", lambda spark, name: f"{tmp_path}/{name}")
+    found = archive.archive_changes(spark, str(tmp_path)).collect()
+    assert sorted((r.day.day, r.id, r.change, r.fields) for r in found) == [
+        (2, "10", "new", []), (2, "11", "new", []), (3, "12", "new", []), (4, "11", "changed", ["text"])]
+    stored = spark.read.parquet(f"{tmp_path}/archive-changes/posts")
+    assert sorted((r.id, r.post.text) for r in stored.collect()) == [("10", "a"), ("11", "B"), ("11", "b"), ("12", "c")]
+
+
 def test_rolling_authors_within_five_percent(spark, sf001, odd):
     for folder in (sf001, odd):
         want = {(c, d): n for c, d, n in duck(folder).sql("""
