@@ -5,6 +5,7 @@ import inspect
 
 import pytest
 
+from postlake.functions.text import strip_ws
 from postlake.plans import analytics, archive, flat, quality, search
 
 WRITING = {"monthly_counts", "export_cleanup_profile", "chunk_manifest", "denormalize_pages", "flatten_archive",
@@ -42,3 +43,10 @@ def test_scan_prunes_columns(spark, sf0001):
 def test_flat_table_plan_has_no_python(spark, sf0001):
     plan = flat.flatten_archive(spark, sf0001, write=False)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_trimming_tries_no_pattern(spark):
+    """A pattern is tried at every character of a text; trimming reads its ends."""
+    rows = spark.range(1).selectExpr("'\u3000\u00a0 a\u2003b \u2028\n' AS t").select(strip_ws("t").alias("t"))
+    assert rows.first()["t"] == "a\u2003b"
+    assert "regexp_replace" not in rows._jdf.queryExecution().analyzed().toString()
