@@ -24,6 +24,7 @@ lexicon entries that a post holds are found by a join on its tokens.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,6 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import SHORT_LINK_PREFIX, WHITE_SPACE, strip_links_mentions
 
-# ASCII punctuation (Python's string.punctuation) as a regex class.
-ASCII_PUNCT = "[!-/:-@\\[-`{-~]"
-
 
 @dataclass(frozen=True)
 class Weights:
@@ -74,7 +72,7 @@ def _step(v: Column, kind: Column, w: Weights) -> Column:
 
 
 def _without_punctuation(token: Column) -> Column:
-    return F.regexp_replace(token, f"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")
+    return F.btrim(token, F.lit(string.punctuation))
 
 
 def _trimmed_tokens(clean: Column, whole_entries: Column) -> Column:
@@ -146,8 +144,8 @@ def score_posts(rows: DataFrame, lexicon: DataFrame, text_col: str = "text", out
     there, so its cost does not depend on the lexicon's size."""
     keys = list(key_cols)
     clean = scoring_text(F.col(text_col), short_prefix)
-    tokens = F.transform(_tokens(clean), F.lower)
-    forms = F.array_distinct(F.concat(tokens, F.transform(tokens, _without_punctuation)))
+    # Each token as it stands and trimmed, from one pass over the text.
+    forms = F.array_distinct(F.flatten(F.transform(_tokens(F.lower(clean)), lambda t: F.array(t, _without_punctuation(t)))))
     found = rows.select(*keys, F.explode(forms).alias("token")).join(_single_token_entries(lexicon), "token")
     entry = F.struct("token", F.struct("kind", F.col("valence").cast("double").alias("valence")))
     gathered = found.groupBy(*keys).agg(F.map_from_entries(F.collect_set(entry)).alias("_s_entries"))

@@ -6,6 +6,7 @@ import inspect
 import pytest
 
 from postlake.functions.text import strip_ws
+from postlake.operators.sentiment import score_posts
 from postlake.plans import analytics, archive, flat, quality, search
 
 WRITING = {"monthly_counts", "export_cleanup_profile", "chunk_manifest", "denormalize_pages", "flatten_archive",
@@ -50,3 +51,10 @@ def test_trimming_tries_no_pattern(spark):
     rows = spark.range(1).selectExpr("'\u3000\u00a0 a\u2003b \u2028\n' AS t").select(strip_ws("t").alias("t"))
     assert rows.first()["t"] == "a\u2003b"
     assert "regexp_replace" not in rows._jdf.queryExecution().analyzed().toString()
+
+
+def test_lexicon_lookup_splits_text_once(spark):
+    posts = spark.createDataFrame([(1, 0, "(good) day")], "page_id long, pos int, text string")
+    lexicon = spark.createDataFrame([("good", 1.9, "word")], "token string, valence double, kind string")
+    plan = score_posts(posts, lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2  # once for the lookup, once for the score
